@@ -54,7 +54,7 @@ def start_visit_status_stream(
     target_format: str = "parquet",
     target_options: dict[str, str] | None = None,
     trigger: dict | None = None,
-    query_name: str = "visit-status",
+    query_name: str | None = "visit-status",
     **join_options,
 ) -> StreamingQuery:
     """Validate and route a stream of raw records into the two outputs.
@@ -91,11 +91,12 @@ def start_visit_status_stream(
             batch.unpersist()
 
     writer = (
-        messages.writeStream.queryName(query_name)
-        .outputMode("append")
+        messages.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start()
 
 
@@ -124,7 +125,7 @@ def start_lenient_stream(
     checkpoint: str,
     *,
     trigger: dict | None = None,
-    query_name: str = "lenient-imports",
+    query_name: str | None = "lenient-imports",
     **join_options,
 ) -> StreamingQuery:
     """Validate partner records leniently and append each verdict to a table.
@@ -147,7 +148,7 @@ def start_dead_letter_decoder(
     checkpoint: str,
     *,
     trigger: dict | None = None,
-    query_name: str = "dead-letter-decoder",
+    query_name: str | None = "dead-letter-decoder",
 ) -> StreamingQuery:
     """Decode a stream of dead-letter messages into a typed table.
 
