@@ -44,7 +44,7 @@ def strict_fields(value: Column | str = "value", *, check_time: bool = False) ->
     """The fields of a line, or an error for a line the strict path rejects."""
     text = F.col(value) if isinstance(value, str) else value
     fields = split_fields(text)
-    guarded = F.when(text.isNull(), _fail("visit record has a null value", text)).when(
+    guarded = F.when(text.isNull(), F.raise_error(F.lit("visit record has a null value"))).when(
         F.size(fields) < 3, _fail("visit record has fewer than three fields: ", text)
     )
     if check_time:

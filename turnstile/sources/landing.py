@@ -22,7 +22,8 @@ def read_landing_files(
 ) -> DataFrame:
     """Every file under a folder as ``path, modified, content`` (UTF-8 text).
 
-    A missing folder is an error.
+    A missing folder is an error. Spark reads no row for a zero-length file;
+    such a file has no lines, so only per-file counts can tell it is missing.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if files:
