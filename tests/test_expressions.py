@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.functions.messages import decoded_visit, encode_visit
+from turnstile.functions.messages import decoded_visit, encode_visit, message_check
 from turnstile.functions.text import is_blank, split_fields, split_lines, trim_control
 from turnstile.functions.times import closing_time_ns, is_valid_time, time_of_day_ns
 
@@ -142,9 +142,14 @@ def test_decode_missing_field_is_null(spark):
     ['{"location":"Opera","time":"12:00","status":"OK","extra":1}', "[1,2]", "not json", '"Opera"'],
 )
 def test_decode_rejects_other_payloads(spark, text):
-    df = spark.createDataFrame([(text,)], "v string").select(decoded_visit("v").alias("r"))
+    df = spark.createDataFrame([(text,)], "v string").where(message_check("v"))
     with pytest.raises(Exception):
-        df.collect()
+        df.count()
+
+
+@pytest.mark.parametrize("text", [None, "", '{"location":"Opera"}'])
+def test_message_check_passes_decodable_messages(spark, text):
+    assert spark.createDataFrame([(text,)], "v string").where(message_check("v")).count() == 1
 
 
 def test_expressions_run_without_python(spark):

@@ -99,12 +99,26 @@ def test_guards_survive_column_pruning(spark, index, line):
     for df in checks:
         with pytest.raises(Exception):
             df.collect()
+        with pytest.raises(Exception):
+            df.count()
     parsed = ops.require_valid_time(ops.parse_visits(records))
     hours = spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string")
     with pytest.raises(Exception):
         diagnostics.unknown_locations(parsed, hours).collect()
 
 
+def test_guards_run_only_on_scoped_rows(spark, index):
+    records = spark.createDataFrame(
+        [("in", "Opera,12:00,OK"), ("out", None), ("out", "Opera,9:00"), ("in", "Nowhere,12:00,x")],
+        "scope string, value string",
+    )
+    scoped = records.where(F.col("scope") == "in")
+    validated = ops.validate_visits(ops.parse_visits(scoped), index)
+    assert validated.where(F.col("status") == "OK").count() == 1
+    assert ops.route_visits(validated).where(F.col("topic") == "trip-dlq").count() == 1
+    assert diagnostics.unknown_locations(ops.require_valid_time(ops.parse_visits(scoped)), index).count() == 1
+
+
 def test_parse_keeps_fields_untouched(spark):
     row = ops.parse_visits(raw(spark, ['\t"Opera" ,12:00:00, ok ,extra'])).first()
     assert (row["location"], row["time"], row["status"]) == ('\t"Opera" ', "12:00:00", " ok ")
@@ -201,8 +215,22 @@ def test_timetable_collapses_repeats_and_keeps_never_matching_ranges(spark):
     rows = sorted(tuple(r) for r in build_timetable(hours).collect())
     h = 3_600_000_000_000
     assert rows == [("P", 10 * h, 12 * h), ("P", 21 * h, 2 * h), ("Q", 0, 86_340_000_000_000)]
-    index = {r["location"]: len(r["_ranges"]) for r in index_timetable(build_timetable(hours)).collect()}
-    assert index == {"P": 1, "Q": 1}
+    index = sorted(tuple(r) for r in index_timetable(build_timetable(hours)).collect())
+    assert index == [("P", 10 * h, 12 * h), ("Q", 0, 86_340_000_000_000)]
+
+
+def test_index_merges_ranges_that_share_an_instant(spark):
+    hours = spark.createDataFrame(
+        [("P", "10:00", "13:00"), ("P", "12:00", "15:00"), ("P", "16:00", "17:00"), ("P", "11:00", "11:30"),
+         ("Q", "10:00", "12:00"), ("Q", "12:00", "14:00"), ("R", "10:00", "12:00"), ("R", "12:00:00.000000001", "14:00")],
+        "location string, opens string, closes string",
+    )
+    h = 3_600_000_000_000
+    index = sorted(tuple(r) for r in index_timetable(build_timetable(hours)).collect())
+    assert index == [
+        ("P", 10 * h, 15 * h), ("P", 16 * h, 17 * h), ("Q", 10 * h, 14 * h),
+        ("R", 10 * h, 12 * h), ("R", 12 * h + 1, 14 * h),
+    ]
 
 
 def test_timetable_anomalies(spark):

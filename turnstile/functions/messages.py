@@ -7,7 +7,8 @@ stays as it is. ``to_json`` gives exactly that once null fields are kept.
 
 Decoding is strict: a value that is not a JSON object, or that carries a field
 other than the three, stops the job. ``from_json`` alone would silently ignore
-unknown fields, so the keys are checked with ``json_object_keys``.
+unknown fields, so the keys are checked with ``json_object_keys`` in a filter
+condition, ``message_check``, that runs before anything is decoded.
 """
 
 from __future__ import annotations
@@ -41,27 +42,32 @@ def encode_visit(
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
-def decoded_visit(value: Column | str = "value") -> Column:
-    """Parse a message value into a struct of location, time and status.
+def message_check(value: Column | str = "value") -> Column:
+    """A filter condition that is true for a decodable message and raises otherwise.
 
-    Null or empty text gives null. Text that is not a JSON object, or an object
-    with a field other than the three, raises an error that stops the job.
+    Null or empty text passes (it decodes to null). Text that is not a JSON
+    object, or an object with a field other than the three, stops the job.
     """
     text = _col(value)
     keys = F.json_object_keys(text)
-    unknown_keys = F.filter(
-        keys, lambda k: ~k.isin(*VISIT_FIELDS)
-    )
-    parsed = F.from_json(text, VISIT_MESSAGE_SCHEMA, {"mode": "FAILFAST"})
+    unknown_keys = F.filter(keys, lambda k: ~k.isin(*VISIT_FIELDS))
     return (
-        F.when(text.isNull() | (text == ""), F.lit(None).cast(VISIT_MESSAGE_SCHEMA))
-        .when(
-            keys.isNull(),
-            F.raise_error(F.concat(F.lit("message is not a JSON object: "), text)),
-        )
+        F.when(text.isNull() | (text == ""), F.lit(True))
+        .when(keys.isNull(), F.raise_error(F.concat(F.lit("message is not a JSON object: "), text)))
         .when(
             F.size(unknown_keys) > 0,
             F.raise_error(F.concat(F.lit("message has an unknown field: "), text)),
         )
-        .otherwise(parsed)
+        .otherwise(F.lit(True))
     )
+
+
+def decoded_visit(value: Column | str = "value") -> Column:
+    """The message as a struct of location, time and status, unescaped.
+
+    Null or empty text gives null, and a missing field is null. Apply
+    ``message_check`` first: this expression itself never raises.
+    """
+    text = _col(value)
+    parsed = F.from_json(text, VISIT_MESSAGE_SCHEMA)
+    return F.when(text.isNull() | (text == ""), F.lit(None).cast(VISIT_MESSAGE_SCHEMA)).otherwise(parsed)

@@ -34,11 +34,12 @@ def is_valid_time(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(VALID_TIME_PATTERN), F.lit(False))
 
 
-def time_of_day_ns(c: Column | str) -> Column:
+def time_of_day_ns(c: Column | str, *, validated: bool = False) -> Column:
     """Nanoseconds since midnight for a valid time, else null.
 
     The fraction is padded on the right to nine digits, so ``12:00:00.5`` is
-    half a second after noon.
+    half a second after noon. With ``validated=True`` the caller guarantees a
+    valid time and the pattern check is skipped.
     """
     text = _col(c)
     hours = F.substring(text, 1, 2).try_cast("bigint")
@@ -51,7 +52,7 @@ def time_of_day_ns(c: Column | str) -> Column:
         + seconds * NANOS_PER_SECOND
         + fraction
     )
-    return F.when(is_valid_time(text), nanos)
+    return nanos if validated else F.when(is_valid_time(text), nanos)
 
 
 def closing_time_ns(c: Column | str) -> Column:

@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 from turnstile.functions.names import normal_name
 from turnstile.functions.text import field, split_fields, trim_control
 from turnstile.functions.times import is_valid_time, time_of_day_ns
-from turnstile.operators.timetable import (
-    DEFAULT_BROADCAST_LIMIT_BYTES,
-    RANGES,
-    attach_ranges,
-    is_open,
-)
+from turnstile.operators.timetable import DEFAULT_BROADCAST_LIMIT_BYTES, mark_open
 from turnstile.operators.visits import (
     ACCEPTED,
     LENIENT_REJECTED,
     REJECTED,
     lenient_fields,
-    strict_fields,
+    strict_record_check,
 )
 
 NULL_VALUE = "null_value"
@@ -70,22 +65,22 @@ def strict_lenient_disagreements(
     Adds ``strict_status`` (fields 1 and 2 as written; a malformed record stops
     the job) and ``lenient_status`` (both fields trimmed first).
     """
-    fields = strict_fields(value, check_time=True)
+    checked = records.where(strict_record_check(value, check_time=True))
     lenient_location, lenient_time, well_formed = lenient_fields(value)
-    staged = records.select(
+    staged = checked.withColumn("_fields", split_fields(value)).select(
         "*",
-        field(fields, 1).alias("_strict_location"),
-        time_of_day_ns(field(fields, 2)).alias("_strict_ns"),
+        field(F.col("_fields"), 1).alias("_strict_location"),
+        time_of_day_ns(field(F.col("_fields"), 2), validated=True).alias("_strict_ns"),
         F.when(well_formed, lenient_location).alias("_lenient_location"),
-        F.when(well_formed, time_of_day_ns(lenient_time)).alias("_lenient_ns"),
+        F.when(well_formed, time_of_day_ns(lenient_time, validated=True)).alias("_lenient_ns"),
     )
-    strict = attach_ranges(staged, index, "_strict_location", **join_options).withColumn(
-        "strict_status",
-        F.when(is_open("_strict_ns", RANGES), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)),
-    ).drop(RANGES)
-    both = attach_ranges(strict, index, "_lenient_location", **join_options).withColumn(
+    strict = mark_open(staged, index, "_strict_location", "_strict_ns", "_strict_open", **join_options)
+    both = mark_open(strict, index, "_lenient_location", "_lenient_ns", "_lenient_open", **join_options)
+    both = both.withColumn(
+        "strict_status", F.when(F.col("_strict_open"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    ).withColumn(
         "lenient_status",
-        F.when(is_open("_lenient_ns", RANGES), F.lit(ACCEPTED)).otherwise(F.lit(LENIENT_REJECTED)),
+        F.when(F.col("_lenient_open"), F.lit(ACCEPTED)).otherwise(F.lit(LENIENT_REJECTED)),
     )
     disagree = (F.col("strict_status") == ACCEPTED) != (F.col("lenient_status") == ACCEPTED)
     return both.where(disagree).select(*records.columns, "strict_status", "lenient_status")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.messages import decoded_visit, encode_visit
-from turnstile.operators.timetable import RANGES, attach_ranges, is_open
+from turnstile.functions.messages import decoded_visit, encode_visit, message_check
+from turnstile.operators.timetable import mark_open
 from turnstile.functions.times import time_of_day_ns
 from turnstile.operators.visits import ACCEPTED, audit_line, require_valid_time
 
@@ -18,7 +18,7 @@ def decode_visits(messages: DataFrame, value: str = "value") -> DataFrame:
     or has a field other than the three, stops the job.
     """
     visit = decoded_visit(value)
-    return messages.withColumn("_visit", visit).select(
+    return messages.where(message_check(value)).withColumn("_visit", visit).select(
         *[c for c in messages.columns if c not in ("location", "time", "status")],
         F.col("_visit.location").alias("location"),
         F.col("_visit.time").alias("time"),
@@ -45,7 +45,7 @@ def revalidate_dead_letters(dead_letters: DataFrame, index: DataFrame, **join_op
     not a valid time stops the job.
     """
     decoded = require_valid_time(decode_visits(with_payload(dead_letters)))
-    looked_up = attach_ranges(decoded, index, "location", **join_options)
-    passing = looked_up.where(is_open(time_of_day_ns("time"), RANGES))
+    timed = decoded.withColumn("_time_ns", time_of_day_ns("time", validated=True))
+    passing = mark_open(timed, index, "location", "_time_ns", **join_options).where(F.col("_open"))
     keep = [c for c in dead_letters.columns if c != "value"]
     return passing.select(*keep, encode_visit(status=F.lit(ACCEPTED)).alias("value"))

@@ -2,10 +2,11 @@
 
 ``build_timetable`` turns ``location, opens, closes`` rows into closed ranges
 of nanoseconds since midnight, one row per distinct range. ``index_timetable``
-groups the ranges that can match into one row per location, so a lookup adds
-exactly one row per visit however many ranges overlap. ``attach_ranges`` joins
-visits to that index: by broadcast when the index is proven small, otherwise
-by a shuffle join salted so that a busy location is spread over many tasks.
+merges each location's ranges into disjoint ones, so a time falls in at most
+one of them. ``mark_open`` joins visits to that index on location with the
+time range as join condition: by broadcast when the index is proven small,
+otherwise by a shuffle join salted so that a busy location is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -28,16 +29,21 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 # large to broadcast and both sides are shuffled instead.
 DEFAULT_SALT_BUCKETS = 64
 
-RANGES = "_ranges"
+def bounds_check() -> Column:
+    """A filter condition that is true when both bounds are valid times.
 
-
-def _checked_bound(name: str) -> Column:
-    bound = F.col(name)
-    return F.when(is_valid_time(bound), bound).otherwise(
-        F.raise_error(
-            F.concat(F.lit(f"invalid {name} time in opening hours: "), F.coalesce(bound, F.lit("null")))
-        )
-    )
+    An opening-hours row with any other bound stops the job.
+    """
+    check = F.lit(True)
+    for name in ("closes", "opens"):
+        bound = F.col(name)
+        check = F.when(
+            ~is_valid_time(bound),
+            F.raise_error(
+                F.concat(F.lit(f"invalid {name} time in opening hours: "), F.coalesce(bound, F.lit("null")))
+            ),
+        ).otherwise(check)
+    return check
 
 
 def build_timetable(hours: DataFrame) -> DataFrame:
@@ -47,69 +53,92 @@ def build_timetable(hours: DataFrame) -> DataFrame:
     exactly 00:15 becomes 23:59. A range that closes before it opens is kept
     and matches nothing. A bound that is not a valid time stops the job.
     """
-    return hours.select(
+    return hours.where(bounds_check()).select(
         "location",
-        time_of_day_ns(_checked_bound("opens")).alias("start_ns"),
-        closing_time_ns(_checked_bound("closes")).alias("end_ns"),
+        time_of_day_ns("opens", validated=True).alias("start_ns"),
+        closing_time_ns("closes").alias("end_ns"),
     ).distinct()
 
 
 def index_timetable(timetable: DataFrame) -> DataFrame:
-    """One row per location with the ranges that can match: ``location, _ranges``.
+    """Each location's opening time as disjoint ranges: ``location, start_ns, end_ns``.
 
-    Ranges that close before they open are left out, since they match nothing.
-    The result is small (one row per place) and is cached for reuse by every
-    batch and micro-batch that looks visits up.
+    Ranges that close before they open match nothing and are left out; the
+    others are merged where they share an instant. A time therefore falls in
+    at most one range of its location, so a lookup adds exactly one row per
+    visit however the opening hours overlap or repeat. Merging sorts each
+    location's few ranges: a range starts a new merged range when it opens
+    after every earlier range has closed.
+
+    The result is small (a few rows per place) and is cached for reuse by
+    every batch and micro-batch that looks visits up.
     """
     usable = timetable.where(F.col("start_ns") <= F.col("end_ns"))
+    order = Window.partitionBy("location").orderBy("start_ns", "end_ns")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    opens_new = F.coalesce(F.col("start_ns") > F.max("end_ns").over(earlier), F.lit(True))
+    grouped = usable.withColumn("_piece", F.sum(opens_new.cast("int")).over(order))
     return (
-        usable.groupBy("location")
-        .agg(F.collect_list(F.struct("start_ns", "end_ns")).alias(RANGES))
+        grouped.groupBy("location", "_piece")
+        .agg(F.min("start_ns").alias("start_ns"), F.max("end_ns").alias("end_ns"))
+        .drop("_piece")
         .cache()
     )
 
 
 def estimated_index_bytes(index: DataFrame) -> int:
     """An upper estimate of the index size once broadcast."""
-    size = index.agg(
-        F.sum(F.octet_length("location") + F.size(RANGES) * 24 + 64).alias("bytes")
-    ).first()["bytes"]
+    size = index.agg(F.sum(F.octet_length("location") + 64).alias("bytes")).first()["bytes"]
     return int(size or 0)
 
 
-def attach_ranges(
+def mark_open(
     visits: DataFrame,
     index: DataFrame,
-    location: Column | str = "location",
+    location: Column | str,
+    time_ns: Column | str,
+    open_column: str = "_open",
     *,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
-    """Add the ``_ranges`` of each visit's location; null when unknown.
+    """Add a boolean column: is the location open at the time?
+
+    Open means some range of exactly this location (case, blanks and Unicode
+    form count) contains the time, bounds included. Unknown locations and
+    null times are not open. Every visit keeps exactly one row.
 
-    Matching is exact: case, blanks and Unicode form count. Every visit keeps
-    exactly one row.
+    The index is broadcast when its estimated size is within the limit; the
+    lookup is then a hash join with a range condition, inside whole-stage
+    codegen. A larger index is joined by shuffling both sides, with each
+    visit given one of ``salt_buckets`` salts and the index copied once per
+    salt, so that a busy location is spread over many tasks.
     """
     key = F.col(location) if isinstance(location, str) else location
-    probe = visits.withColumn("_lookup", key)
-    lookup = index.select(F.col("location").alias("_lookup"), RANGES)
-    if estimated_index_bytes(index) <= broadcast_limit_bytes:
-        return probe.join(F.broadcast(lookup), "_lookup", "left").drop("_lookup")
-    salted_probe = probe.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in visits.columns]), F.lit(salt_buckets))
+    at = F.col(time_ns) if isinstance(time_ns, str) else time_ns
+    probe = visits.withColumn("_lookup", key).withColumn("_at", at)
+    lookup = index.select(
+        F.col("location").alias("_known"), F.col("start_ns").alias("_from"), F.col("end_ns").alias("_to")
     )
-    salted_lookup = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
+    condition = (
+        (F.col("_lookup") == F.col("_known"))
+        & (F.col("_at") >= F.col("_from"))
+        & (F.col("_at") <= F.col("_to"))
     )
-    return salted_probe.join(salted_lookup, ["_lookup", "_salt"], "left").drop("_lookup", "_salt")
-
-
-def is_open(time_ns: Column | str, ranges: Column | str = RANGES) -> Column:
-    """True when some range contains the time, bounds included; else false."""
-    t = F.col(time_ns) if isinstance(time_ns, str) else time_ns
-    r = F.col(ranges) if isinstance(ranges, str) else ranges
-    return F.coalesce(
-        F.exists(r, lambda rng: t.between(rng["start_ns"], rng["end_ns"])), F.lit(False)
+    if estimated_index_bytes(index) <= broadcast_limit_bytes:
+        joined = probe.join(F.broadcast(lookup), condition, "left")
+    else:
+        salted_probe = probe.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in visits.columns]), F.lit(salt_buckets))
+        )
+        salted_lookup = lookup.withColumn(
+            "_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
+        )
+        joined = salted_probe.join(
+            salted_lookup, condition & (F.col("_salt") == F.col("_lookup_salt")), "left"
+        ).drop("_salt", "_lookup_salt")
+    return joined.withColumn(open_column, F.col("_known").isNotNull()).drop(
+        "_lookup", "_at", "_known", "_from", "_to"
     )
 
 
@@ -125,11 +154,13 @@ def timetable_anomalies(hours: DataFrame) -> DataFrame:
     start falls within it. Both are running aggregates over a sorted
     location, so the work is linear in its ranges, with no pairing.
     """
-    rows = hours.groupBy("location", "opens", "closes").agg(F.count(F.lit(1)).alias("copies"))
+    rows = hours.where(bounds_check()).groupBy("location", "opens", "closes").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     ranged = rows.select(
         "*",
-        time_of_day_ns(_checked_bound("opens")).alias("_start"),
-        closing_time_ns(_checked_bound("closes")).alias("_end"),
+        time_of_day_ns("opens", validated=True).alias("_start"),
+        closing_time_ns("closes").alias("_end"),
     ).withColumn("_usable", F.col("_start") <= F.col("_end"))
     sort_keys = ["_start", "_end", "opens", "closes"]
     before = Window.partitionBy("location").orderBy(*sort_keys).rowsBetween(

@@ -8,8 +8,10 @@ that moves is the small opening-hours index, which is broadcast.
 
 The strict path stops the job on a malformed record: a null value, fewer than
 three fields, or a time that is not a valid time of day (also at unknown
-locations). The guards sit on the columns that every result is computed from,
-so column pruning cannot drop them.
+locations). Each check is a filter condition that is true or raises, placed
+right after the rows are scoped: filters are never pruned, and since no
+projection raises, the optimizer cannot move a raising expression ahead of
+the filters that scope the rows.
 
 The lenient path never fails: it trims the fields, labels rejects ``KO`` and
 turns malformed lines into the ``Invalid, Invalid, KO`` sentinel row.
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.messages import encode_visit
 from turnstile.functions.text import field, split_fields, trim_control
 from turnstile.functions.times import is_valid_time, time_of_day_ns
-from turnstile.operators.timetable import RANGES, attach_ranges, is_open
+from turnstile.operators.timetable import mark_open
 from turnstile.sources.topics import ACCEPTED_TOPIC, DEAD_LETTER_TOPIC
 
 ACCEPTED = "OK"
@@ -36,22 +38,36 @@ ACCEPTED_AUDIT_PREFIX = "OK >> "
 REJECTED_AUDIT_PREFIX = "NOK >> "
 
 
-def _fail(message: str, text: Column) -> Column:
+def _fail(message: str, text: Column | None = None) -> Column:
+    if text is None:
+        return F.raise_error(F.lit(message))
     return F.raise_error(F.concat(F.lit(message), F.coalesce(text, F.lit("null"))))
 
 
-def strict_fields(value: Column | str = "value", *, check_time: bool = False) -> Column:
-    """The fields of a line, or an error for a line the strict path rejects."""
+def strict_record_check(value: Column | str = "value", *, check_time: bool = False) -> Column:
+    """A filter condition that is true for a line the strict path accepts.
+
+    For a null value, fewer than three fields or, with ``check_time``, a
+    second field that is not a valid time, evaluating it raises an error that
+    stops the job. Used as a filter right after the rows are scoped, it is
+    never pruned (not even by ``count()``), and no projection has to raise.
+    """
     text = F.col(value) if isinstance(value, str) else value
     fields = split_fields(text)
-    guarded = F.when(text.isNull(), F.raise_error(F.lit("visit record has a null value"))).when(
+    check = F.when(text.isNull(), _fail("visit record has a null value")).when(
         F.size(fields) < 3, _fail("visit record has fewer than three fields: ", text)
     )
     if check_time:
-        guarded = guarded.when(
+        check = check.when(
             ~is_valid_time(field(fields, 2)), _fail("visit record has an invalid time: ", text)
         )
-    return guarded.otherwise(fields)
+    return check.otherwise(F.lit(True))
+
+
+def valid_time_check(time: Column | str = "time") -> Column:
+    """A filter condition that is true for a valid time and raises otherwise."""
+    t = F.col(time) if isinstance(time, str) else time
+    return F.when(is_valid_time(t), F.lit(True)).otherwise(_fail("visit has an invalid time: ", t))
 
 
 def parse_visits(raw: DataFrame, value: str = "value") -> DataFrame:
@@ -60,26 +76,18 @@ def parse_visits(raw: DataFrame, value: str = "value") -> DataFrame:
     Further fields are ignored and nothing is trimmed. A null value or fewer
     than three fields stops the job. The time is not checked here.
     """
-    fields = strict_fields(value)
-    return raw.withColumn("_fields", fields).select(
+    fields = split_fields(value)
+    return raw.where(strict_record_check(value)).select(
         *[c for c in raw.columns if c not in ("location", "time", "status")],
-        field(F.col("_fields"), 1).alias("location"),
-        field(F.col("_fields"), 2).alias("time"),
-        field(F.col("_fields"), 3).alias("status"),
+        field(fields, 1).alias("location"),
+        field(fields, 2).alias("time"),
+        field(fields, 3).alias("status"),
     )
 
 
 def require_valid_time(visits: DataFrame) -> DataFrame:
-    """Stop the job at a visit whose time is not a valid time of day.
-
-    The guard is placed on both ``location`` and ``time`` so that any result
-    computed from either keeps it after column pruning.
-    """
-    valid = is_valid_time("time")
-    error = _fail("visit has an invalid time: ", F.col("time"))
-    return visits.withColumn("location", F.when(valid, F.col("location")).otherwise(error)).withColumn(
-        "time", F.when(valid, F.col("time")).otherwise(error)
-    )
+    """Stop the job at a visit whose time is not a valid time of day."""
+    return visits.where(valid_time_check("time"))
 
 
 def validate_visits(visits: DataFrame, index: DataFrame, **join_options) -> DataFrame:
@@ -91,10 +99,9 @@ def validate_visits(visits: DataFrame, index: DataFrame, **join_options) -> Data
     claimed status has no effect. A time that is not a valid time stops the
     job. Overlapping or repeated ranges add no rows.
     """
-    checked = require_valid_time(visits)
-    looked_up = attach_ranges(checked, index, "location", **join_options)
-    open_now = is_open(time_of_day_ns("time"), RANGES)
-    status = F.when(open_now, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    checked = require_valid_time(visits).withColumn("_time_ns", time_of_day_ns("time", validated=True))
+    looked_up = mark_open(checked, index, "location", "_time_ns", **join_options)
+    status = F.when(F.col("_open"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     columns = [c for c in visits.columns if c != "status"]
     return looked_up.select(*columns, status.alias("status"))
 
@@ -170,15 +177,12 @@ def validate_lines_lenient(raw: DataFrame, index: DataFrame, value: str = "value
     location, time, well_formed = lenient_fields(value)
     staged = raw.select(
         "*",
-        well_formed.alias("_well_formed"),
         F.when(well_formed, location).alias("_location"),
         F.when(well_formed, time).alias("_time"),
+        F.when(well_formed, time_of_day_ns(time, validated=True)).alias("_time_ns"),
     )
-    looked_up = attach_ranges(staged, index, "_location", **join_options)
-    open_now = is_open(time_of_day_ns("_time"), RANGES)
-    status = F.when(F.col("_well_formed") & open_now, F.lit(ACCEPTED)).otherwise(
-        F.lit(LENIENT_REJECTED)
-    )
+    looked_up = mark_open(staged, index, "_location", "_time_ns", **join_options)
+    status = F.when(F.col("_open"), F.lit(ACCEPTED)).otherwise(F.lit(LENIENT_REJECTED))
     columns = [c for c in raw.columns if c not in ("location", "time", "status")]
     return looked_up.select(
         *columns,

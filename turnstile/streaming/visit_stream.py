@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnstile.functions.messages import decoded_visit, encode_visit
+from turnstile.functions.messages import decoded_visit, encode_visit, message_check
 from turnstile.operators import visits as ops
 
 BATCH_COLUMN = "batch"
@@ -157,7 +157,7 @@ def start_dead_letter_decoder(
     message stops the query.
     """
     visit = decoded_visit("value")
-    rows = messages.select(
+    rows = messages.where(message_check("value")).select(
         "partition", "offset", "key", "timestamp",
         visit["location"].alias("location"),
         visit["time"].alias("time"),
