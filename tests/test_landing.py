@@ -5,7 +5,13 @@ from __future__ import annotations
 import pytest
 
 from turnstile.operators import reports
-from turnstile.sources.landing import file_lines, kept_lines, load_lines, read_landing_files
+from turnstile.sources.landing import (
+    file_lines,
+    kept_lines,
+    load_lines,
+    read_landing_files,
+    read_landing_lines,
+)
 
 
 @pytest.fixture
@@ -65,3 +71,9 @@ def test_empty_content_has_no_lines(spark):
 def test_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         read_landing_files(spark, str(tmp_path / "missing")).collect()
+
+
+def test_split_reader_keeps_the_same_lines(spark, landing):
+    whole = sorted(r["value"] for r in load_lines(read_landing_files(spark, str(landing))).collect())
+    split = sorted(r["value"] for r in load_lines(read_landing_lines(spark, str(landing))).collect())
+    assert split == whole

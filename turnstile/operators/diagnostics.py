@@ -91,10 +91,14 @@ def known_locations(hours: DataFrame) -> DataFrame:
     return hours.select("location").distinct()
 
 
-def _join_small(left: DataFrame, small: DataFrame, on: str, how: str, limit: int) -> DataFrame:
-    rows = small.count()
+def join_small(left: DataFrame, small: DataFrame, on: str, how: str, limit: int) -> DataFrame:
+    """Join to a side of names that is broadcast only when proven small.
+
+    The estimate sums the bytes of the ``on`` column plus a per-row overhead.
+    Beyond the limit both sides are shuffled on ``on``.
+    """
     size = small.agg(F.sum(F.octet_length(on) + 64)).first()[0] or 0
-    if rows == 0 or size <= limit:
+    if size <= limit:
         return left.join(F.broadcast(small), on, how)
     return left.join(small, on, how)
 
@@ -112,22 +116,32 @@ def unknown_locations(
     small), before anything is shuffled.
     """
     known = known_locations(hours).cache()
-    unknown = _join_small(visits.select("location"), known, "location", "left_anti", broadcast_limit_bytes)
+    unknown = join_small(visits.select("location"), known, "location", "left_anti", broadcast_limit_bytes)
     return unknown.groupBy("location").agg(F.count(F.lit(1)).alias("records"))
 
 
-def near_miss_locations(unknown: DataFrame, hours: DataFrame) -> DataFrame:
+def near_miss_locations(
+    unknown: DataFrame,
+    hours: DataFrame,
+    *,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
     """Pair unknown locations with known names of the same normal form.
 
     ``unknown`` has ``location, records`` (see ``unknown_locations``). Each
     distinct name is normalized once; the pairs come from an equi-join on the
-    normal form, so no name is compared with every other.
+    normal form, so no name is compared with every other. The known names
+    are few (one per place) and are broadcast when proven small, so many
+    spellings of one popular place do not meet in one task.
     """
-    candidates = known_locations(hours).select(
-        F.col("location").alias("candidate"), normal_name("location").alias("_normal")
+    candidates = (
+        known_locations(hours)
+        .select(F.col("location").alias("candidate"), normal_name("location").alias("_normal"))
+        .cache()
     )
     misses = unknown.select("location", "records", normal_name("location").alias("_normal"))
-    return misses.join(candidates, "_normal").select("location", "candidate", "records")
+    pairs = join_small(misses, candidates, "_normal", "inner", broadcast_limit_bytes)
+    return pairs.select("location", "candidate", "records")
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:

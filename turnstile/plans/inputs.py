@@ -13,7 +13,7 @@ from turnstile.sources.tables import (
     read_table,
     table_path,
 )
-from turnstile.sources.topics import INPUT_TOPIC, read_topic
+from turnstile.sources.topics import INPUT_TOPIC, read_topic, spread
 
 
 def opening_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,8 @@ def timetable_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visit_records(spark: SparkSession, folder: str, topic: str | list[str] | None = None) -> DataFrame:
-    return read_topic(spark, table_path(folder, VISIT_RECORDS), topic)
+    """Records of the input topics, spread over the cores when read from few splits."""
+    return spread(read_topic(spark, table_path(folder, VISIT_RECORDS), topic))
 
 
 def visit_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,9 @@ exploded, which runs in the task that read it: no shuffle is needed.
 
 ``read_landing_files`` reads a real folder; any table with ``path`` and
 ``content`` columns (such as a catalogue of delivered files) works the same.
+``read_landing_lines`` reads a folder line by line instead, splitting large
+files across tasks; it is the loader's reader when line numbers are not
+needed.
 """
 
 from __future__ import annotations
@@ -36,6 +39,22 @@ def read_landing_files(
     )
 
 
+def read_landing_lines(spark: SparkSession, folder: str, files: str | None = None) -> DataFrame:
+    """Every line of every file under a folder as ``path, line``, split across tasks.
+
+    For loading only: large files are split into blocks and read in parallel,
+    so one huge file does not land in one task. Lines end at LF, CRLF or CR,
+    a final line end starts no extra line and a leading byte-order mark is
+    dropped, as with ``file_lines``; line numbers are not kept. A missing
+    folder is an error.
+    """
+    reader = spark.read.format("text").option("recursiveFileLookup", "true")
+    if files:
+        reader = reader.option("pathGlobFilter", files)
+    df = reader.load(folder)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line: ``path, line_no, line``, blank lines included."""
     exploded = files.select(
@@ -56,7 +75,10 @@ def kept_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(files: DataFrame) -> DataFrame:
-    """The event lines a loader publishes: ``key`` (null) and ``value``."""
-    return kept_lines(file_lines(files)).select(
-        F.lit(None).cast("string").alias("key"), "value"
-    )
+    """The event lines a loader publishes: ``key`` (null) and ``value``.
+
+    ``files`` is either whole files (``path, content``) or lines already
+    read by ``read_landing_lines`` (``path, line``).
+    """
+    lines = file_lines(files) if "content" in files.columns else files
+    return kept_lines(lines).select(F.lit(None).cast("string").alias("key"), "value")

@@ -60,6 +60,19 @@ def _topic_filter(topic: str | list[str] | None) -> Column | None:
     return F.col("topic").isin(*topics)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks.
+
+    An input read from few splits (a small topic, a file with few row groups)
+    would keep most cores idle; it is spread round-robin when it has fewer
+    partitions than ``min_partitions`` (by default the session's default
+    parallelism). A large input already has many splits and is returned as it
+    is, so no shuffle is added where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_topic(
     spark: SparkSession,
     location: str,

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.functions.messages import decoded_visit, encode_visit, message_check
 from turnstile.operators import visits as ops
+from turnstile.sources.topics import spread
 
 BATCH_COLUMN = "batch"
 
@@ -66,15 +67,14 @@ def start_visit_status_stream(
     query with an error. ``trigger`` takes ``DataStreamWriter.trigger``
     arguments; the default processes what is available and stops.
     """
-    routed = ops.strict_visits(records, index, **join_options)
-    messages = routed.select(
-        "topic", "key", encode_visit().alias("value"), ops.audit_line().alias("line")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        routed = ops.strict_visits(spread(batch), index, **join_options)
+        messages = routed.select(
+            "topic", "key", encode_visit().alias("value"), ops.audit_line().alias("line")
+        ).persist()
         try:
-            out = batch.select("topic", "key", "value")
+            out = messages.select("topic", "key", "value")
             if target_format == "kafka":
                 (
                     out.write.format("kafka")
@@ -86,12 +86,12 @@ def start_visit_status_stream(
             else:
                 _replace_batch(out, target, batch_id, ["topic"], "gzip")
             if audit_target:
-                _replace_batch(batch.select("topic", "line"), audit_target, batch_id, [], "snappy")
+                _replace_batch(messages.select("topic", "line"), audit_target, batch_id, [], "snappy")
         finally:
-            batch.unpersist()
+            messages.unpersist()
 
     writer = (
-        messages.writeStream.outputMode("append")
+        records.select("key", "value").writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
     )
