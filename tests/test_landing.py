@@ -10,6 +10,7 @@ from turnstile.sources.landing import (
     kept_lines,
     load_lines,
     read_landing_files,
+    read_event_lines,
     read_landing_lines,
 )
 
@@ -77,3 +78,11 @@ def test_split_reader_keeps_the_same_lines(spark, landing):
     whole = sorted(r["value"] for r in load_lines(read_landing_files(spark, str(landing))).collect())
     split = sorted(r["value"] for r in load_lines(read_landing_lines(spark, str(landing))).collect())
     assert split == whole
+
+
+def test_read_event_lines(spark, landing):
+    rows = read_event_lines(spark, str(landing / "landing" / "kiosk")).collect()
+    assert sorted(r["value"] for r in rows) == ["Beffroi,13:30,NOK", "Opera,12:00,OK", "Opera,12:00,OK", "Opera,12:00,OK"]
+    assert {r["key"] for r in rows} == {None}
+    with pytest.raises(Exception):
+        read_event_lines(spark, str(landing / "missing")).collect()

@@ -28,7 +28,7 @@ from turnstile.plans.visits import lenient_sql
 from turnstile.session import new_work_folder
 from turnstile.sources.landing import file_lines, kept_lines, load_lines
 from turnstile.sources.outputs import read_routed
-from turnstile.sources.topics import INPUT_TOPIC, publish_lines, read_topic, read_topic_stream
+from turnstile.sources.topics import INPUT_TOPIC, publish_events, read_topic, read_topic_stream
 from turnstile.streaming.visit_stream import start_visit_status_stream
 
 KIOSK_FOLDER = "landing/kiosk/"
@@ -48,7 +48,7 @@ def load_visit_files(spark: SparkSession, folder: str) -> DataFrame:
     the result is what the topic then holds.
     """
     topic = new_work_folder(spark, "visit-events")
-    publish_lines(load_lines(visit_files(spark, folder)), topic, INPUT_TOPIC)
+    publish_events(load_lines(visit_files(spark, folder)), topic, INPUT_TOPIC)
     return read_topic(spark, topic, INPUT_TOPIC).select("key", "value")
 
 
@@ -81,7 +81,7 @@ def startup_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_folder(spark, "startup")
     kiosk = visit_files(spark, folder).where(under(KIOSK_FOLDER))
-    publish_lines(load_lines(kiosk), f"{work}/visit-events", INPUT_TOPIC)
+    publish_events(load_lines(kiosk), f"{work}/visit-events", INPUT_TOPIC)
     records = read_topic_stream(spark, f"{work}/visit-events", INPUT_TOPIC)
     query = start_visit_status_stream(
         records,

@@ -82,3 +82,13 @@ def load_lines(files: DataFrame) -> DataFrame:
     """
     lines = file_lines(files) if "content" in files.columns else files
     return kept_lines(lines).select(F.lit(None).cast("string").alias("key"), "value")
+
+
+def read_event_lines(spark: SparkSession, path: str, files: str | None = None) -> DataFrame:
+    """Event lines of the text files under ``path``, ready to publish.
+
+    Blank lines are dropped and the rest trimmed of U+0000 to U+0020; headers
+    and repeated lines stay. Columns: ``key`` (null) and ``value``. A missing
+    path is an error. Large files are read in parallel blocks.
+    """
+    return load_lines(read_landing_lines(spark, path, files))

@@ -122,7 +122,7 @@ def read_topic_stream(
     return df if condition is None else df.where(condition)
 
 
-def publish_lines(
+def publish_events(
     lines: DataFrame,
     location: str,
     topic: str = INPUT_TOPIC,
