@@ -1,4 +1,4 @@
-"""Reference results from DuckDB, and comparison of result sets."""
+"""Expected results from DuckDB SQL, and comparison of result sets."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ def data_folder(name: str) -> str:
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
-    """Run reference SQL with the folder's tables registered as views."""
+    """Run DuckDB SQL with the folder's tables registered as views."""
     con = duckdb.connect()
     for table in TABLES:
         path = os.path.join(folder, f"{table}.parquet")

@@ -1,15 +1,15 @@
-"""Every job over the table folders against its reference SQL in DuckDB.
+"""Every job over the table folders against the DuckDB SQL that states its result.
 
 The ``odd`` folder holds nulls, repeated rows and repeated keys. Its input
 topic has records with null values, so every strict job must stop there, and
-its reference query must fail too.
+its SQL must fail too.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from reference import assert_same_rows, data_folder, duckdb_rows
+from duckdb_check import assert_same_rows, data_folder, duckdb_rows
 from turnstile.plans import landing, messages, streams, timetable, visits
 
 JOBS = {
@@ -59,7 +59,7 @@ STRICT_JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_its_sql(spark, name):
     job, sql = JOBS[name]
     folder = data_folder("sf0.001")
     assert_same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql))

@@ -1,15 +1,14 @@
 """Small inputs of the visit validator, built by the tests.
 
-``SAMPLE_HOURS`` is the original service's built-in timetable and
-``SAMPLE_EVENTS`` its published sample events; the expected verdicts were
-worked out from the validation rules.
+``SAMPLE_HOURS`` is a timetable of nine places and ``SAMPLE_EVENTS`` 25
+events against it; the expected verdicts follow from the validation rules.
 """
 
 from __future__ import annotations
 
 from turnstile.operators.timetable import build_timetable, index_timetable
 
-# The original service's opening hours: location, opens, closes.
+# Opening hours of nine places: location, opens, closes.
 SAMPLE_HOURS = [
     ("Gare Lille Flandres", "04:35", "00:15"),
     ("St Maurice church", "11:00", "18:00"),

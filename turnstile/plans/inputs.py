@@ -43,8 +43,8 @@ def visit_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, VISIT_FILES)
 
 
-# Reference SQL (DuckDB) over the same tables, registered as views under their
-# table names. Tests compare each job with its reference query. The fragments
+# DuckDB SQL over the same tables, registered as views under their table
+# names, states what each job returns; the tests compare the two. The fragments
 # below are the shared parts: the valid-time pattern as a full match, the
 # time of day in nanoseconds, the opening-hours ranges and the input visits.
 

@@ -95,7 +95,7 @@ def startup_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
     return read_routed(spark, f"{work}/outputs")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what each job above returns.
 
 # Java whitespace: the characters a blank line may hold.
 JAVA_WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]"

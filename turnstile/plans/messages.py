@@ -64,7 +64,7 @@ def write_routed_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_routed(spark, target)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what each job above returns.
 
 _DECODED_SQL = """decoded AS (
   SELECT *,

@@ -104,7 +104,7 @@ def lenient_import_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what each job above returns.
 
 STREAMED_MESSAGES_SQL = ROUTED_MESSAGES_SQL
 

@@ -30,7 +30,7 @@ def timetable_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return ops.timetable_anomalies(opening_hours(spark, folder))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what each job above returns.
 
 TIMETABLE_RANGES_SQL = f"""WITH {HOURS_RANGES_SQL}
 SELECT location, start_ns, end_ns FROM hours_ranges"""

@@ -194,7 +194,7 @@ def backfill_visit_window(
     return read_routed(spark, target)
 
 
-# Reference SQL (DuckDB) for the jobs above; see ``plans.inputs``.
+# DuckDB SQL stating what each job above returns; see ``plans.inputs``.
 
 PARSED_VISITS_SQL = f"""WITH {RECORD_FIELDS_SQL}
 SELECT partition, "offset", key, f[1] AS location, f[2] AS time, f[3] AS status
@@ -289,7 +289,7 @@ FROM visit_records GROUP BY topic, key, value HAVING count(*) >= 2"""
 
 
 def lenient_sql(source: str) -> str:
-    """Reference SQL for lenient verdicts over the rows of ``source``."""
+    """DuckDB SQL for lenient verdicts over the rows of ``source``."""
     return f"""{HOURS_RANGES_SQL},
 lenient_split AS (
   SELECT *, {trim_sql('f[1]')} AS loc, {trim_sql('f[2]')} AS tim
