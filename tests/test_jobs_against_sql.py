@@ -29,6 +29,7 @@ JOBS = {
     "malformed_visit_records": (visits.malformed_visit_records, visits.MALFORMED_VISIT_RECORDS_SQL),
     "duplicate_visit_records": (visits.duplicate_visit_records, visits.DUPLICATE_VISIT_RECORDS_SQL),
     "validate_lines_lenient": (visits.validate_lines_lenient, visits.LENIENT_VERDICTS_SQL),
+    "late_visit_records": (visits.late_visit_records, visits.LATE_VISIT_RECORDS_SQL),
     "visit_status_batch": (visits.visit_status_batch, visits.ROUTED_MESSAGES_SQL),
     "backfill_visit_window": (visits.backfill_visit_window, visits.BACKFILL_LAST_WEEK_SQL),
     "decode_visits": (messages.decode_visits, messages.DECODED_MESSAGES_SQL),

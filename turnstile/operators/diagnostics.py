@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from turnstile.functions.names import normal_name
 from turnstile.functions.text import field, split_fields, trim_control
@@ -162,3 +163,48 @@ def trimmed_location_and_time(value: Column | str = "value") -> tuple[Column, Co
     """Fields 1 and 2 trimmed of U+0000 to U+0020, as the lenient rule reads them."""
     fields = split_fields(F.col(value) if isinstance(value, str) else value)
     return trim_control(field(fields, 1)), trim_control(field(fields, 2))
+
+
+# Offsets per block when late records are found: a window never holds more
+# than this many records, however large one broker partition grows.
+DEFAULT_OFFSET_BLOCK = 65_536
+
+
+def late_records(
+    records: DataFrame,
+    *,
+    block_size: int = DEFAULT_OFFSET_BLOCK,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Records stamped earlier than some record before them in their partition.
+
+    "Before" means a lower offset in the same topic and broker partition.
+    Adds ``latest_before`` (the latest broker timestamp among those records)
+    and ``late_by_us`` (how much earlier this record is stamped, in
+    microseconds); only late records are kept.
+
+    The running maximum is computed in two levels so that no window holds a
+    whole partition: offsets are cut into blocks of ``block_size``; each
+    block's maximum is combined over the earlier blocks of its partition (a
+    small table, one row per block), and a window inside each block adds the
+    earlier records of the block itself.
+    """
+    keys = ["topic", "partition", "_block"]
+    blocked = records.withColumn("_block", F.floor(F.col("offset") / F.lit(block_size)))
+    block_max = blocked.groupBy(*keys).agg(F.max("timestamp").alias("_block_max"))
+    earlier_blocks = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = block_max.select(*keys, F.max("_block_max").over(earlier_blocks).alias("_carried")).where(
+        F.col("_carried").isNotNull()
+    )
+    size = carried.agg(F.count(F.lit(1)) * 96).first()[0] or 0
+    carried = F.broadcast(carried) if size <= broadcast_limit_bytes else carried
+    within = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    with_prior = blocked.join(carried, keys, "left").withColumn(
+        "latest_before", F.greatest(F.max("timestamp").over(within), F.col("_carried"))
+    )
+    late = with_prior.where(F.col("timestamp") < F.col("latest_before"))
+    return late.withColumn(
+        "late_by_us", F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("latest_before"))
+    ).drop("_block", "_carried")

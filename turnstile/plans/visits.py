@@ -136,6 +136,20 @@ def duplicate_visit_records(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.duplicate_records(visit_records(spark, folder))
 
 
+def late_visit_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of both input topics that arrived after later-stamped ones.
+
+    A record is late when a record with a lower offset in the same topic
+    partition carries a later broker timestamp. Such records are the ones a
+    window re-run by broker time (see ``backfill_visit_window``) picks up
+    although they were delivered long after the window's other records.
+    """
+    late = diagnostics.late_records(visit_records(spark, folder))
+    return late.select(
+        "topic", "partition", "offset", "key", "timestamp", "latest_before", "late_by_us"
+    )
+
+
 def validate_lines_lenient(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of both topics validated leniently, never failing."""
     checked = ops.validate_lines_lenient(visit_records(spark, folder), timetable_index(spark, folder))
@@ -325,3 +339,12 @@ bounds AS (
 SELECT out_topic AS topic, key, {json_message_sql('location', 'time', 'status')} AS value
 FROM routed_visits, bounds
 WHERE timestamp >= window_end - INTERVAL 7 DAY AND timestamp < window_end"""
+
+LATE_VISIT_RECORDS_SQL = """WITH prior AS (
+  SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM visit_records
+)
+SELECT topic, partition, "offset", key, timestamp, latest_before,
+       date_diff('microsecond', timestamp, latest_before) AS late_by_us
+FROM prior WHERE timestamp < latest_before"""
