@@ -158,3 +158,23 @@ def test_expressions_run_without_python(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    "name, normal",
+    [
+        ("  Cafe\u0301  Zinnia ", "caf\u00e9 zinnia"),
+        ('"Opera"', "opera"),
+        ('\t"Opera" ', "opera"),
+        ('""Opera""', '"opera"'),
+        ("OPERA X", "opera x"),
+        ("A\u030a", "\u00e5"),
+        ("\u212b", "\u00e5"),
+        ('"', '"'),
+        (None, None),
+    ],
+)
+def test_place_name_normal_form(spark, name, normal):
+    from turnstile.functions.names import normal_name
+
+    assert one(spark, normal_name("v"), name) == normal

@@ -2,29 +2,29 @@
 
 The normal form removes U+0000 to U+0020 at both ends, then one pair of
 enclosing double quotes, converts to Unicode NFC, lower-cases, and collapses
-runs of spaces to one. Spark has no Unicode normalization function, so NFC is
-a vectorized pandas UDF; callers apply it to distinct names only, after the
-records have been aggregated.
+runs of spaces to one. Spark has no Unicode normalization function of its own;
+NFC comes from the ICU library that Spark 4 ships for collations, called with
+the built-in ``reflect`` function, so names never leave the JVM.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from turnstile.functions.text import trim_control
 
 ENCLOSING_QUOTES = r'(?s)\A"(.*)"\z'
 
+# ICU's static composition entry point: compose(text, compat=false) is NFC.
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
 
-@F.pandas_udf(T.StringType())
-def nfc(names: pd.Series) -> pd.Series:
-    """Unicode NFC form of each name; null stays null."""
-    return names.map(lambda s: s if s is None else unicodedata.normalize("NFC", s))
+def nfc(c: Column | str) -> Column:
+    """Unicode NFC form of the text; null stays null."""
+    text = F.col(c) if isinstance(c, str) else c
+    composed = F.call_function("reflect", F.lit(ICU_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def normal_name(c: Column | str) -> Column:
