@@ -167,7 +167,7 @@ def test_expressions_run_without_python(spark):
         ('"Opera"', "opera"),
         ('\t"Opera" ', "opera"),
         ('""Opera""', '"opera"'),
-        ("OPERA X", "opera x"),
+        ("OPERA\u00a0X", "opera\u00a0x"),
         ("A\u030a", "\u00e5"),
         ("\u212b", "\u00e5"),
         ('"', '"'),
