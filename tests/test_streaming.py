@@ -137,3 +137,15 @@ def test_outputs_hold_one_folder_per_topic(spark, index, tmp_path):
     assert per_topic == {"trip-steps": 13, "trip-dlq": 12}
     steps = spark.read.parquet(str(tmp_path / "job" / "outputs" / "topic=trip-steps"))
     assert steps.where(F.col("value").contains('"status":"NOK"')).count() == 0
+
+
+def test_event_stream_reads_only_the_input_topic(spark, tmp_path):
+    from turnstile.sources.topics import read_event_stream
+    from turnstile.streaming.visit_stream import start_table_stream
+
+    source = str(tmp_path / "topic")
+    records(spark, ["Opera,12:00,OK", None]).union(records(spark, ["x"], 5, topic="visit-imports")).write.parquet(source)
+    stream = read_event_stream(spark, source).select("key", "value", "offset")
+    start_table_stream(stream, str(tmp_path / "table"), str(tmp_path / "ck")).awaitTermination()
+    got = sorted((r["offset"], r["value"]) for r in spark.read.parquet(str(tmp_path / "table")).collect())
+    assert got == [(0, "Opera,12:00,OK"), (1, None)]

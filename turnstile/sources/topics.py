@@ -122,6 +122,18 @@ def read_topic_stream(
     return df if condition is None else df.where(condition)
 
 
+def read_event_stream(
+    spark: SparkSession,
+    location: str,
+    *,
+    fmt: str = "parquet",
+    files: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Subscribe to the input topic ``visit-events``: key and value as text."""
+    return read_topic_stream(spark, location, INPUT_TOPIC, fmt=fmt, files=files, options=options)
+
+
 def publish_events(
     lines: DataFrame,
     location: str,
