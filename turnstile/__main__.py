@@ -59,7 +59,6 @@ def main(argv: list[str] | None = None) -> int:
         result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
     return 0
 
 
