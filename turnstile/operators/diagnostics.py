@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from turnstile.functions.names import normal_name
-from turnstile.functions.text import field, split_fields, trim_control
+from turnstile.functions.text import field, split_fields
 from turnstile.functions.times import is_valid_time, time_of_day_ns
 from turnstile.operators.timetable import DEFAULT_BROADCAST_LIMIT_BYTES, mark_open
 from turnstile.operators.visits import (
@@ -159,12 +159,6 @@ def duplicate_records(records: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") >= 2)
 
 
-def trimmed_location_and_time(value: Column | str = "value") -> tuple[Column, Column]:
-    """Fields 1 and 2 trimmed of U+0000 to U+0020, as the lenient rule reads them."""
-    fields = split_fields(F.col(value) if isinstance(value, str) else value)
-    return trim_control(field(fields, 1)), trim_control(field(fields, 2))
-
-
 # Offsets per block when late records are found: a window never holds more
 # than this many records, however large one broker partition grows.
 DEFAULT_OFFSET_BLOCK = 65_536

@@ -10,7 +10,6 @@ compression. Writes append and never overwrite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROUTED_SCHEMA = T.StructType(
