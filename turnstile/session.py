@@ -41,20 +41,21 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session.
 
-    A local session without the setting gets a new temporary folder, which
-    is then recorded as its checkpoint folder. Any other session must name
-    one, since executors on other machines cannot see a local folder.
+    That is the ``spark.checkpoint.dir`` setting, or else a folder already
+    given to ``SparkContext.setCheckpointDir``. A local session with neither
+    gets a new temporary folder as its checkpoint folder. Any other session
+    must name one, since executors on other machines cannot see a local
+    folder.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    context = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError(
                 f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach"
             )
-        base = tempfile.mkdtemp(prefix="turnstile-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, base)
-        spark.sparkContext.setCheckpointDir(base)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="turnstile-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 
