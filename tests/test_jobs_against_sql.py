@@ -36,6 +36,7 @@ JOBS = {
     "audit_from_outputs": (messages.audit_from_outputs, messages.AUDIT_FROM_OUTPUTS_SQL),
     "revalidate_dead_letters": (messages.revalidate_dead_letters, messages.REEMITTED_DEAD_LETTERS_SQL),
     "output_messages_by_day": (messages.output_messages_by_day, messages.OUTPUT_MESSAGES_BY_DAY_SQL),
+    "stale_accepted_messages": (messages.stale_accepted_messages, messages.STALE_ACCEPTED_MESSAGES_SQL),
     "write_routed": (messages.write_routed_messages, messages.WRITTEN_MESSAGES_SQL),
     "load_visit_files": (landing.load_visit_files, landing.LOADED_LINES_SQL),
     "file_line_counts": (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),

@@ -25,7 +25,7 @@ JOBS = {
     )},
     **{name: getattr(messages, name) for name in (
         "decode_visits", "audit_from_outputs", "revalidate_dead_letters",
-        "output_messages_by_day", "write_routed_messages",
+        "output_messages_by_day", "write_routed_messages", "stale_accepted_messages",
     )},
     **{name: getattr(landing, name) for name in (
         "load_visit_files", "file_line_counts", "malformed_file_lines",

@@ -49,3 +49,16 @@ def revalidate_dead_letters(dead_letters: DataFrame, index: DataFrame, **join_op
     passing = mark_open(timed, index, "location", "_time_ns", **join_options).where(F.col("_open"))
     keep = [c for c in dead_letters.columns if c != "value"]
     return passing.select(*keep, encode_visit(status=F.lit(ACCEPTED)).alias("value"))
+
+
+def stale_accepted(accepted: DataFrame, index: DataFrame, **join_options) -> DataFrame:
+    """Accepted messages whose visit the current opening hours reject.
+
+    Keeps every column and adds the decoded ``location``, ``time`` and
+    ``status``. Tombstones are skipped; a decoded time that is not a valid
+    time stops the job.
+    """
+    decoded = require_valid_time(decode_visits(with_payload(accepted)))
+    timed = decoded.withColumn("_time_ns", time_of_day_ns("time", validated=True))
+    looked_up = mark_open(timed, index, "location", "_time_ns", **join_options)
+    return looked_up.where(~F.col("_open")).drop("_time_ns", "_open")

@@ -52,6 +52,17 @@ def revalidate_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return passing
 
 
+def stale_accepted_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted messages that the current opening hours would send to dead letters.
+
+    The counterpart of ``revalidate_dead_letters``: after hours change, these
+    are the visits already accepted that would now be rejected.
+    """
+    accepted = routed_messages(spark, folder).where(F.col("topic") == ACCEPTED_TOPIC)
+    stale = ops.stale_accepted(accepted, timetable_index(spark, folder))
+    return stale.select("partition", "offset", "key", "location", "time", "status")
+
+
 def output_messages_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and tombstones per broker day and output topic."""
     return reports.output_messages_by_day(routed_messages(spark, folder))
@@ -98,6 +109,15 @@ dead AS (
 SELECT d.partition, d."offset", d.key, {json_message_sql('d.location', 'd.time', "'OK'")} AS value
 FROM dead d WHERE {open_sql('d.location', 'd.time_ns')}"""
 
+STALE_ACCEPTED_MESSAGES_SQL = f"""WITH {HOURS_RANGES_SQL}, {_DECODED_SQL},
+accepted AS (
+  SELECT *, {time_ns_sql('time')} AS time_ns FROM decoded
+  WHERE topic = 'trip-steps' AND value IS NOT NULL AND value <> '' AND checked IS NOT NULL
+    AND CASE WHEN {is_valid_time_sql('time')} THEN true ELSE error('invalid time') END
+)
+SELECT a.partition, a."offset", a.key, a.location, a.time, a.status
+FROM accepted a WHERE NOT {open_sql('a.location', 'a.time_ns')}"""
+
 OUTPUT_MESSAGES_BY_DAY_SQL = """SELECT CAST(timestamp AS DATE) AS day, topic, count(*) AS messages,
        count(*) FILTER (WHERE value IS NULL) AS tombstones
 FROM routed_messages GROUP BY 1, 2"""
