@@ -34,7 +34,11 @@ def build_session(
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    try:
+        spark.sparkContext.setLogLevel("ERROR")
+    except Exception:
+        # A Spark Connect session has no SparkContext; its server sets logging.
+        pass
     return spark
 
 
@@ -47,8 +51,11 @@ def shared_folder(spark: SparkSession) -> str:
     must name one, since executors on other machines cannot see a local
     folder.
     """
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if base:
+        return base.rstrip("/")
     context = spark.sparkContext
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
+    base = context.getCheckpointDir()
     if not base:
         if not context.master.startswith("local"):
             raise ValueError(

@@ -69,8 +69,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parallelism). A large input already has many splits and is returned as it
     is, so no shuffle is added where the data is big.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def read_topic(
