@@ -50,7 +50,7 @@ def message_check(value: Column | str = "value") -> Column:
     """
     text = _col(value)
     keys = F.json_object_keys(text)
-    unknown_keys = F.filter(keys, lambda k: ~k.isin(*VISIT_FIELDS))
+    unknown_keys = F.array_except(keys, F.array(*[F.lit(name) for name in VISIT_FIELDS]))
     return (
         F.when(text.isNull() | (text == ""), F.lit(True))
         .when(keys.isNull(), F.raise_error(F.concat(F.lit("message is not a JSON object: "), text)))
