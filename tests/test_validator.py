@@ -273,3 +273,16 @@ def test_audit_and_encode(spark, index):
 def test_audit_prints_null_fields(spark):
     df = spark.createDataFrame([("trip-dlq", None, "12:00", None)], "topic string, location string, time string, status string")
     assert ops.audit_visits(df).first()["line"] == "NOK >> null,12:00,null"
+
+
+def test_backfill_window_on_an_empty_topic(spark, tmp_path):
+    from turnstile.plans.visits import backfill_visit_window
+    from turnstile.sources.topics import RECORD_SCHEMA
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / "visit_records.parquet"))
+    spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string").write.parquet(
+        str(folder / "opening_hours.parquet")
+    )
+    assert backfill_visit_window(spark, str(folder)).count() == 0
+    assert backfill_visit_window(spark, str(folder), "2026-06-01 00:00:00", "2026-06-02 00:00:00").count() == 0

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from turnstile.operators import diagnostics, reports
 from turnstile.operators import visits as ops
 from turnstile.plans.inputs import (
-    RECORD_FIELDS_SQL,
     HOURS_RANGES_SQL,
+    RECORD_FIELDS_SQL,
     STRICT_VISITS_SQL,
     fields_sql,
     is_valid_time_sql,
     json_message_sql,
     open_sql,
-    time_ns_sql,
     opening_hours,
+    time_ns_sql,
     timetable_index,
     trim_sql,
     visit_events,
@@ -179,6 +179,10 @@ def _timestamp(value: datetime | str):
 # Length of the backfill window when none is given: the last week of records.
 DEFAULT_BACKFILL_DAYS = 7
 
+# End of the default window when the topic holds no record: a window that
+# selects nothing.
+EMPTY_TOPIC_END = datetime(1970, 1, 1)
+
 
 def backfill_visit_window(
     spark: SparkSession,
@@ -195,7 +199,7 @@ def backfill_visit_window(
     events = visit_events(spark, folder)
     if end is None:
         newest = events.agg(F.max("timestamp")).first()[0]
-        end = newest + timedelta(microseconds=1) if newest is not None else datetime.min
+        end = newest + timedelta(microseconds=1) if newest is not None else EMPTY_TOPIC_END
     if start is None:
         end_ts = datetime.fromisoformat(end) if isinstance(end, str) else end
         start = end_ts - timedelta(days=DEFAULT_BACKFILL_DAYS)
