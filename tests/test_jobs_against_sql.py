@@ -78,3 +78,17 @@ def test_job_on_odd_tables(spark, name):
             job(spark, folder).collect()
     else:
         assert_same_rows(job(spark, folder).collect(), duckdb_rows(folder, sql))
+
+
+def test_backfill_with_an_explicit_window(spark):
+    from turnstile.plans.inputs import STRICT_VISITS_SQL, json_message_sql
+
+    folder = data_folder("sf0.01")
+    start, end = "2026-06-10 06:00:00", "2026-06-12 18:30:00"
+    sql = f"""WITH {STRICT_VISITS_SQL}
+    SELECT out_topic, key, {json_message_sql('location', 'time', 'status')}
+    FROM routed_visits
+    WHERE timestamp >= TIMESTAMP '{start}' AND timestamp < TIMESTAMP '{end}'"""
+    got = visits.backfill_visit_window(spark, folder, start, end).collect()
+    assert got
+    assert_same_rows(got, duckdb_rows(folder, sql))
