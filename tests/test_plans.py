@@ -59,3 +59,13 @@ def test_reports_aggregate_before_the_shuffle(spark, topic):
     plan = physical(reports.reject_rate_by_location(validated))
     assert plan.count("HashAggregate") >= 2
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
+
+
+def test_spread_grows_few_split_inputs_within_a_bound(spark):
+    from turnstile.sources.topics import MAX_SPREAD_FACTOR, spread
+
+    one = spark.range(100).repartition(1)
+    assert spread(one, 1000).rdd.getNumPartitions() == MAX_SPREAD_FACTOR
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(50)
+    assert spread(many, 8) is many

@@ -60,21 +60,30 @@ def _topic_filter(topic: str | list[str] | None) -> Column | None:
     return F.col("topic").isin(*topics)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input over at least ``min_partitions`` tasks.
+# How many times its own partition count an input may be spread over.
+MAX_SPREAD_FACTOR = 8
+
 
-    An input read from few splits (a small topic, a file with few row groups)
-    would keep most cores idle; it is spread round-robin when it has fewer
-    partitions than ``min_partitions`` (by default the session's default
-    parallelism). A large input already has many splits and is returned as it
-    is, so no shuffle is added where the data is big.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read from few splits over more tasks.
+
+    An input read from few splits (a small topic, a file with few row groups,
+    a micro-batch of few broker partitions) would keep most cores idle. It is
+    spread round-robin over ``min_partitions`` tasks (by default the
+    session's default parallelism), but at most ``MAX_SPREAD_FACTOR`` times
+    its own partition count, so a tiny micro-batch on a large cluster does
+    not become thousands of tiny tasks. A large input already has many
+    splits and is returned as it is, so no shuffle is added where the data is
+    big. For a broker source, the reader's ``minPartitions`` option splits
+    busy partitions without any shuffle and is the better tool.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without the RDD API (Spark Connect) keep the input as it is.
         return df
+    target = min(wanted, max(current, 1) * MAX_SPREAD_FACTOR)
     return df.repartition(target) if current < target else df
 
 
