@@ -149,3 +149,17 @@ def test_event_stream_reads_only_the_input_topic(spark, tmp_path):
     start_table_stream(stream, str(tmp_path / "table"), str(tmp_path / "ck")).awaitTermination()
     got = sorted((r["offset"], r["value"]) for r in spark.read.parquet(str(tmp_path / "table")).collect())
     assert got == [(0, "Opera,12:00,OK"), (1, None)]
+
+
+def test_stream_jobs_on_empty_topics(spark, tmp_path):
+    from turnstile.plans import streams
+
+    folder = tmp_path / "tables"
+    spark.createDataFrame([], RECORD_SCHEMA).write.parquet(str(folder / "visit_records.parquet"))
+    spark.createDataFrame([], RECORD_SCHEMA).drop("timestamp_type").write.parquet(str(folder / "routed_messages.parquet"))
+    spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string").write.parquet(
+        str(folder / "opening_hours.parquet")
+    )
+    for job in (streams.visit_status_stream, streams.read_visit_stream, streams.decode_dead_letter_stream,
+                streams.lenient_import_stream):
+        assert job(spark, str(folder)).count() == 0

@@ -92,7 +92,7 @@ def startup_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
         query_name=None,
     )
     query.awaitTermination()
-    return read_routed(spark, f"{work}/outputs")
+    return read_routed(spark, f"{work}/outputs", missing_ok=True)
 
 
 # DuckDB SQL stating what each job above returns.

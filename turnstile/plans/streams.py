@@ -22,6 +22,8 @@ from turnstile.sources.topics import (
     read_topic_stream,
 )
 from turnstile.streaming.visit_stream import (
+    DEAD_LETTER_SCHEMA,
+    LENIENT_VERDICT_SCHEMA,
     start_dead_letter_decoder,
     start_lenient_stream,
     start_table_stream,
@@ -60,7 +62,7 @@ def run_visit_status_stream(
         query_name=None,
     )
     query.awaitTermination()
-    return read_routed(spark, f"{work}/outputs")
+    return read_routed(spark, f"{work}/outputs", missing_ok=True)
 
 
 def visit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,9 +88,7 @@ def decode_dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_topic_stream(spark, folder, DEAD_LETTER_TOPIC, files=ROUTED_MESSAGE_FILES)
     query = start_dead_letter_decoder(messages, f"{work}/table", f"{work}/checkpoint", query_name=None)
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(
-        "partition", "offset", "key", "timestamp", "location", "time", "status"
-    )
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(f"{work}/table")
 
 
 def lenient_import_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +99,7 @@ def lenient_import_stream(spark: SparkSession, folder: str) -> DataFrame:
         records, timetable_index(spark, folder), f"{work}/table", f"{work}/checkpoint", query_name=None
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(
-        "partition", "offset", "key", "location", "time", "status", "topic"
-    )
+    return spark.read.schema(LENIENT_VERDICT_SCHEMA).parquet(f"{work}/table")
 
 
 # DuckDB SQL stating what each job above returns.

@@ -9,6 +9,7 @@ compression. Writes append and never overwrite.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,9 +52,20 @@ def write_routed(
     )
 
 
-def read_routed(spark: SparkSession, target: str, *, fmt: str = "parquet") -> DataFrame:
-    """Read back what the outputs hold, as ``topic, key, value``."""
-    df = spark.read.format(fmt).schema(ROUTED_SCHEMA).load(target)
+def read_routed(
+    spark: SparkSession, target: str, *, fmt: str = "parquet", missing_ok: bool = False
+) -> DataFrame:
+    """Read back what the outputs hold, as ``topic, key, value``.
+
+    With ``missing_ok``, outputs that were never written (a stream that has
+    seen no record yet) read as empty.
+    """
+    try:
+        df = spark.read.format(fmt).schema(ROUTED_SCHEMA).load(target)
+    except AnalysisException as error:
+        if not (missing_ok and "PATH_NOT_FOUND" in str(error)):
+            raise
+        df = spark.createDataFrame([], ROUTED_SCHEMA)
     return df.select("topic", "key", "value")
 
 

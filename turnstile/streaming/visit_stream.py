@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.functions.messages import decoded_visit, encode_visit, message_check
@@ -29,6 +30,30 @@ from turnstile.sources.topics import spread
 
 BATCH_COLUMN = "batch"
 
+# Tables the lenient importer and the dead-letter decoder append to.
+LENIENT_VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("time", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("topic", T.StringType(), True),
+    ]
+)
+DEAD_LETTER_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("offset", T.LongType(), True),
+        T.StructField("key", T.StringType(), True),
+        T.StructField("timestamp", T.TimestampNTZType(), True),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("time", T.StringType(), True),
+        T.StructField("status", T.StringType(), True),
+    ]
+)
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
