@@ -67,9 +67,3 @@ def read_routed(
             raise
         df = spark.createDataFrame([], ROUTED_SCHEMA)
     return df.select("topic", "key", "value")
-
-
-def read_routed_stream(spark: SparkSession, target: str, *, fmt: str = "parquet") -> DataFrame:
-    """Follow what is appended to the outputs, as ``topic, key, value``."""
-    df = spark.readStream.format(fmt).schema(ROUTED_SCHEMA).load(target)
-    return df.select("topic", "key", "value")
