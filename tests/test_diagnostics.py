@@ -22,6 +22,7 @@ def brute_force_late(rows):
     return sorted(late)
 
 
+# Records below are made up for the tests.
 @pytest.mark.parametrize("block_size", [1, 3, 1000])
 def test_late_records_match_brute_force(spark, block_size):
     rng = random.Random(block_size)

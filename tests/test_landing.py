@@ -17,6 +17,8 @@ from turnstile.sources.landing import (
 
 @pytest.fixture
 def landing(tmp_path):
+    # Landing files made up for the tests, with odd line ends, padding and
+    # blank lines on purpose.
     kiosk = tmp_path / "landing" / "kiosk" / "2026-06-01"
     partner = tmp_path / "landing" / "partner" / "2026-06-01"
     kiosk.mkdir(parents=True)

@@ -67,6 +67,7 @@ def strict(table, line):
     return "OK" if is_open(table, fields[0], fields[1]) else "NOK"
 
 
+# Generated lines are made up for the tests; many are malformed on purpose.
 two = st.integers(0, 23).map(lambda h: f"{h:02d}")
 minute = st.integers(0, 59).map(lambda m: f"{m:02d}")
 valid_time = st.one_of(

@@ -17,6 +17,7 @@ from visit_fixtures import SAMPLE_EVENTS, sample_index
 
 
 def records(spark, lines, first_offset=0, topic="visit-events"):
+    """Broker records made up for the tests around the given lines."""
     rows = [
         (f"k{n % 2}" if n % 3 else None, line, topic, n % 2, n, None, 0)
         for n, line in enumerate(lines, start=first_offset)

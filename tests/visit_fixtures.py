@@ -53,8 +53,9 @@ SAMPLE_EVENTS = [
     ("Vieille Bourse,18:45,NOK", "OK"),
 ]
 
-# Edge cases: a line, its strict verdict ("fails" when the strict validator
-# stops) and its lenient verdict ("sentinel" for the Invalid row).
+# Edge cases, made up for the tests and malformed on purpose: a line, its
+# strict verdict ("fails" when the strict validator stops) and its lenient
+# verdict ("sentinel" for the Invalid row).
 EDGE_CASES = [
     ("Opera,01:29,x", "NOK", "KO"),
     ("Opera,01:30,x", "OK", "OK"),
