@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from turnstile.functions.names import normal_name
 from turnstile.functions.text import field, split_fields
 from turnstile.functions.times import is_valid_time, time_of_day_ns
+from turnstile.operators.sizing import estimated_bytes
 from turnstile.operators.timetable import DEFAULT_BROADCAST_LIMIT_BYTES, mark_open
 from turnstile.operators.visits import (
     ACCEPTED,
@@ -98,8 +99,7 @@ def join_small(left: DataFrame, small: DataFrame, on: str, how: str, limit: int)
     The estimate sums the bytes of the ``on`` column plus a per-row overhead.
     Beyond the limit both sides are shuffled on ``on``.
     """
-    size = small.agg(F.sum(F.octet_length(on) + 64)).first()[0] or 0
-    if size <= limit:
+    if estimated_bytes(small, on) <= limit:
         return left.join(F.broadcast(small), on, how)
     return left.join(small, on, how)
 
@@ -192,7 +192,8 @@ def late_records(
     carried = block_max.select(*keys, F.max("_block_max").over(earlier_blocks).alias("_carried")).where(
         F.col("_carried").isNotNull()
     )
-    size = carried.agg(F.count(F.lit(1)) * 96).first()[0] or 0
+    carried = carried.cache()
+    size = estimated_bytes(carried, "topic")
     carried = F.broadcast(carried) if size <= broadcast_limit_bytes else carried
     within = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     with_prior = blocked.join(carried, keys, "left").withColumn(

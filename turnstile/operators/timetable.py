@@ -21,6 +21,7 @@ from turnstile.functions.times import (
     is_valid_time,
     time_of_day_ns,
 )
+from turnstile.operators.sizing import estimated_bytes
 
 # Largest lookup index, in estimated bytes, that is broadcast to every task.
 DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
@@ -86,27 +87,9 @@ def index_timetable(timetable: DataFrame) -> DataFrame:
     )
 
 
-# Size estimates of indexes already measured, by the semantic hash of their
-# plan. The index itself is cached by plan, so a repeated lookup (another job,
-# the next micro-batch) reuses both without running a job.
-_INDEX_BYTES: dict[int, int] = {}
-_INDEX_BYTES_KEPT = 64
-
-
 def estimated_index_bytes(index: DataFrame) -> int:
     """An upper estimate of the index size once broadcast."""
-    try:
-        plan = index.semanticHash()
-    except Exception:
-        plan = None
-    if plan is not None and plan in _INDEX_BYTES:
-        return _INDEX_BYTES[plan]
-    size = int(index.agg(F.sum(F.octet_length("location") + 64).alias("bytes")).first()["bytes"] or 0)
-    if plan is not None:
-        if len(_INDEX_BYTES) >= _INDEX_BYTES_KEPT:
-            _INDEX_BYTES.pop(next(iter(_INDEX_BYTES)))
-        _INDEX_BYTES[plan] = size
-    return size
+    return estimated_bytes(index, "location")
 
 
 def mark_open(
