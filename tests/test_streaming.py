@@ -164,3 +164,24 @@ def test_stream_jobs_on_empty_topics(spark, tmp_path):
     for job in (streams.visit_status_stream, streams.read_visit_stream, streams.decode_dead_letter_stream,
                 streams.lenient_import_stream):
         assert job(spark, str(folder)).count() == 0
+
+
+def test_broker_records_map_to_the_record_schema(spark):
+    import datetime as dt
+
+    from turnstile.sources.topics import RECORD_COLUMNS, _from_kafka
+
+    # Rows shaped like the broker connector's output, made up for the test.
+    broker = spark.createDataFrame(
+        [(b"dev-1", "Opera,12:00,OK".encode(), "visit-events", 3, 42, dt.datetime(2026, 6, 1, 12), 0),
+         (None, None, "visit-events", 3, 43, dt.datetime(2026, 6, 1, 12), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records = _from_kafka(broker)
+    assert records.columns == RECORD_COLUMNS
+    assert [f.dataType.simpleString() for f in records.schema.fields] == [
+        "string", "string", "string", "int", "bigint", "timestamp_ntz", "int"
+    ]
+    rows = records.orderBy("offset").collect()
+    assert (rows[0]["key"], rows[0]["value"]) == ("dev-1", "Opera,12:00,OK")
+    assert (rows[1]["key"], rows[1]["value"]) == (None, None)
