@@ -286,3 +286,25 @@ def test_backfill_window_on_an_empty_topic(spark, tmp_path):
     )
     assert backfill_visit_window(spark, str(folder)).count() == 0
     assert backfill_visit_window(spark, str(folder), "2026-06-01 00:00:00", "2026-06-02 00:00:00").count() == 0
+
+
+def test_salting_spreads_a_hot_location(spark, index, no_auto_broadcast):
+    from turnstile.operators.timetable import mark_open
+
+    saved = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # One place holds three quarters of the visits, made up for the test.
+        lines = [f"Opera,{h:02d}:{m:02d},x" for h in range(24) for m in range(0, 60, 4)]
+        lines += [f"Beffroi,{h:02d}:00,x" for h in range(24)] * 5
+        visits = ops.parse_visits(raw(spark, lines)).withColumn("_ns", F.lit(0).cast("bigint"))
+        joined = mark_open(visits, index, "location", "_ns", broadcast_limit_bytes=0, salt_buckets=8)
+        spread_over = (
+            joined.withColumn("task", F.spark_partition_id())
+            .where(F.col("location") == "Opera")
+            .select("task").distinct().count()
+        )
+        assert joined.count() == len(lines)
+        assert spread_over >= 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", saved)
