@@ -42,9 +42,11 @@ def time_of_day_ns(c: Column | str, *, validated: bool = False) -> Column:
     valid time and the pattern check is skipped.
     """
     text = _col(c)
+    # Every cast below sees digits only: seconds are read only when present,
+    # and a missing fraction pads to nine zeros. A failing cast is costly.
     hours = F.substring(text, 1, 2).try_cast("bigint")
     minutes = F.substring(text, 4, 2).try_cast("bigint")
-    seconds = F.coalesce(F.substring(text, 7, 2).try_cast("bigint"), F.lit(0))
+    seconds = F.when(F.length(text) >= 8, F.substring(text, 7, 2).try_cast("bigint")).otherwise(F.lit(0))
     fraction = F.rpad(F.substring(text, 10, 9), 9, "0").try_cast("bigint")
     nanos = (
         hours * NANOS_PER_HOUR
