@@ -25,9 +25,6 @@ TRIMMED_CHARACTERS = "".join(chr(code) for code in range(0x21))
 # Blank text: empty, or only characters that Java counts as whitespace.
 BLANK_PATTERN = r"\A\p{javaWhitespace}*\z"
 
-# One or more commas at the very end of the text: the trailing empty fields.
-TRAILING_EMPTY_FIELDS = r",+\z"
-
 # A line end: CRLF, a lone CR or a lone LF.
 LINE_END_PATTERN = "\r\n|\r|\n"
 
@@ -56,7 +53,7 @@ def split_fields(c: Column | str) -> Column:
     made only of commas gives one empty field, which is still too few fields
     for any caller.
     """
-    return F.split(F.regexp_replace(_col(c), TRAILING_EMPTY_FIELDS, ""), ",")
+    return F.split(F.rtrim(_col(c), F.lit(",")), ",")
 
 
 def field(fields: Column, position: int) -> Column:
