@@ -17,3 +17,26 @@ def test_runs_a_job_into_parquet(spark, tmp_path):
     assert main(["routing_counts_by_hour", data_folder("sf0.001"), "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert rows and {r["hour"] for r in rows} <= set(range(24))
+
+
+def test_serve_once_routes_a_topic_folder(spark, tmp_path):
+    from turnstile.sources.outputs import read_routed
+    from turnstile.sources.topics import RECORD_SCHEMA
+
+    topic, hours = str(tmp_path / "topic"), str(tmp_path / "hours")
+    # Records and opening hours made up for the test.
+    spark.createDataFrame(
+        [(None, "Opera,12:00,NOK", "visit-events", 0, 0, None, 0), ("k", "Opera,19:00,OK", "visit-events", 0, 1, None, 0)],
+        RECORD_SCHEMA,
+    ).write.parquet(topic)
+    spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string").write.parquet(hours)
+    target, audit = str(tmp_path / "outputs"), str(tmp_path / "audit")
+    args = ["serve", "--source", topic, "--hours", hours, "--target", target,
+            "--checkpoint", str(tmp_path / "ck"), "--audit", audit, "--once"]
+    assert main(args) == 0
+    got = sorted((r["topic"], r["key"], r["value"]) for r in read_routed(spark, target).collect())
+    assert got == [
+        ("trip-dlq", "k", '{"location":"Opera","time":"19:00","status":"NOK"}'),
+        ("trip-steps", None, '{"location":"Opera","time":"12:00","status":"OK"}'),
+    ]
+    assert spark.read.parquet(audit).count() == 2

@@ -1,9 +1,18 @@
-"""Run one job over a folder of tables from the command line.
+"""Run one job over a folder of tables, or the validator service, from the command line.
 
     python -m turnstile JOB FOLDER [--out PATH] [--show N] [--master URL]
+    python -m turnstile serve --source LOCATION --hours PATH --target LOCATION
+                              --checkpoint PATH [--audit PATH] [--fmt FORMAT]
+                              [--interval TIME] [--once]
 
 With ``--out`` the result is written there as Parquet; otherwise ``--show``
 rows (20 by default) are printed. ``python -m turnstile --list`` names the jobs.
+
+``serve`` runs the validator service: it follows the ``visit-events`` topic at
+``--source`` (a folder of record files, or a broker list with ``--fmt kafka``),
+validates every record against the opening hours at ``--hours`` and routes it
+to the outputs at ``--target``, with progress in ``--checkpoint``. It runs until
+stopped; ``--once`` processes what is there and exits.
 """
 
 from __future__ import annotations
@@ -39,7 +48,38 @@ JOBS = {
 }
 
 
+def serve(argv: list[str]) -> int:
+    from turnstile.operators.timetable import build_timetable, index_timetable
+    from turnstile.sources.topics import read_event_stream
+    from turnstile.streaming.visit_stream import start_visit_status_stream
+
+    parser = argparse.ArgumentParser(prog="python -m turnstile serve")
+    parser.add_argument("--source", required=True, help="topic folder, or broker list with --fmt kafka")
+    parser.add_argument("--hours", required=True, help="opening hours table (Parquet)")
+    parser.add_argument("--target", required=True, help="outputs folder, or broker list with --fmt kafka")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder on shared storage")
+    parser.add_argument("--audit", help="audit table folder")
+    parser.add_argument("--fmt", default="parquet", help="parquet (default) or kafka")
+    parser.add_argument("--interval", default="1 second", help="micro-batch interval")
+    parser.add_argument("--once", action="store_true", help="process what is there, then stop")
+    parser.add_argument("--master", help="Spark master URL (default: from the environment)")
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    index = index_timetable(build_timetable(spark.read.parquet(args.hours)))
+    records = read_event_stream(spark, args.source, fmt=args.fmt)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.interval}
+    query = start_visit_status_stream(
+        records, index, args.target, args.checkpoint,
+        audit_target=args.audit, target_format=args.fmt, trigger=trigger, query_name=None,
+    )
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["serve"]:
+        return serve(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m turnstile", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder of Parquet tables")
