@@ -40,3 +40,23 @@ def test_serve_once_routes_a_topic_folder(spark, tmp_path):
         ("trip-steps", None, '{"location":"Opera","time":"12:00","status":"OK"}'),
     ]
     assert spark.read.parquet(audit).count() == 2
+
+
+def test_publish_then_serve(spark, tmp_path):
+    from turnstile.sources.outputs import read_routed
+
+    files = tmp_path / "landing" / "kiosk"
+    files.mkdir(parents=True)
+    # A landing file made up for the test, with a blank line and padding.
+    (files / "a.csv").write_bytes(b"Opera,12:00,NOK\r\n\r\n\tOpera,19:00,OK \r\n")
+    hours, topic = str(tmp_path / "hours"), str(tmp_path / "topic")
+    spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string").write.parquet(hours)
+    assert main(["publish", "--files", str(tmp_path / "landing"), "--topic", topic]) == 0
+    target = str(tmp_path / "outputs")
+    assert main(["serve", "--source", topic, "--hours", hours, "--target", target,
+                 "--checkpoint", str(tmp_path / "ck"), "--once"]) == 0
+    got = sorted((r["topic"], r["key"], r["value"]) for r in read_routed(spark, target).collect())
+    assert got == [
+        ("trip-dlq", None, '{"location":"Opera","time":"19:00","status":"NOK"}'),
+        ("trip-steps", None, '{"location":"Opera","time":"12:00","status":"OK"}'),
+    ]

@@ -8,6 +8,13 @@
 With ``--out`` the result is written there as Parquet; otherwise ``--show``
 rows (20 by default) are printed. ``python -m turnstile --list`` names the jobs.
 
+    python -m turnstile publish --files FOLDER --topic LOCATION [--fmt FORMAT]
+
+``publish`` reads the event files under ``--files`` line by line, drops blank
+lines, trims the rest and appends them with null keys to the ``visit-events``
+topic at ``--topic`` (a folder of record files, or a broker list with
+``--fmt kafka``).
+
 ``serve`` runs the validator service: it follows the ``visit-events`` topic at
 ``--source`` (a folder of record files, or a broker list with ``--fmt kafka``),
 validates every record against the opening hours at ``--hours`` and routes it
@@ -48,6 +55,21 @@ JOBS = {
 }
 
 
+def publish(argv: list[str]) -> int:
+    from turnstile.sources.landing import read_event_lines
+    from turnstile.sources.topics import publish_events
+
+    parser = argparse.ArgumentParser(prog="python -m turnstile publish")
+    parser.add_argument("--files", required=True, help="folder of event files")
+    parser.add_argument("--topic", required=True, help="topic folder, or broker list with --fmt kafka")
+    parser.add_argument("--fmt", default="parquet", help="parquet (default) or kafka")
+    parser.add_argument("--master", help="Spark master URL (default: from the environment)")
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    publish_events(read_event_lines(spark, args.files), args.topic, fmt=args.fmt)
+    return 0
+
+
 def serve(argv: list[str]) -> int:
     from turnstile.operators.timetable import build_timetable, index_timetable
     from turnstile.sources.topics import read_event_stream
@@ -80,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["serve"]:
         return serve(argv[1:])
+    if argv[:1] == ["publish"]:
+        return publish(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m turnstile", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder of Parquet tables")
