@@ -120,3 +120,22 @@ def test_validators_match_the_rules(spark, hours, lines):
         (expected_strict[n], "trip-steps" if expected_strict[n] == "OK" else "trip-dlq") for n in keep
     ]
     index.unpersist()
+
+
+# Text made up for the tests: any code points but surrogates, nulls included.
+message_text = st.one_of(st.none(), st.text(st.characters(exclude_categories=("Cs",)), max_size=30))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(visits=st.lists(st.tuples(message_text, message_text, message_text), min_size=1, max_size=60))
+def test_decode_inverts_encode(spark, visits):
+    from turnstile.functions.messages import decoded_visit, encode_visit, message_check
+
+    df = spark.createDataFrame(
+        [(n, *v) for n, v in enumerate(visits)], "n long, location string, time string, status string"
+    )
+    messages = df.select("n", encode_visit().alias("value"))
+    back = messages.where(message_check("value")).select("n", decoded_visit("value").alias("v"))
+    got = [(r["v"]["location"], r["v"]["time"], r["v"]["status"]) for r in back.orderBy("n").collect()]
+    assert got == [tuple(v) for v in visits]
+    assert all('":' in r["value"] and "\n" not in r["value"] for r in messages.collect())
