@@ -60,3 +60,17 @@ def test_publish_then_serve(spark, tmp_path):
         ("trip-dlq", None, '{"location":"Opera","time":"19:00","status":"NOK"}'),
         ("trip-steps", None, '{"location":"Opera","time":"12:00","status":"OK"}'),
     ]
+
+
+def test_serve_stops_on_a_malformed_record(spark, tmp_path):
+    import pytest
+
+    from turnstile.sources.topics import RECORD_SCHEMA
+
+    topic, hours = str(tmp_path / "topic"), str(tmp_path / "hours")
+    # A record with too few fields, made up for the test.
+    spark.createDataFrame([(None, "Opera,12:00", "visit-events", 0, 0, None, 0)], RECORD_SCHEMA).write.parquet(topic)
+    spark.createDataFrame([("Opera", "01:30", "18:00")], "location string, opens string, closes string").write.parquet(hours)
+    with pytest.raises(Exception):
+        main(["serve", "--source", topic, "--hours", hours, "--target", str(tmp_path / "out"),
+              "--checkpoint", str(tmp_path / "ck"), "--once"])
