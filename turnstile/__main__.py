@@ -56,6 +56,7 @@ JOBS = {
 
 
 def publish(argv: list[str]) -> int:
+    """Load a landing folder of event files into the input topic."""
     from turnstile.sources.landing import read_event_lines
     from turnstile.sources.topics import publish_events
 
@@ -71,6 +72,7 @@ def publish(argv: list[str]) -> int:
 
 
 def serve(argv: list[str]) -> int:
+    """Run the validator service until it is stopped (or once, with ``--once``)."""
     from turnstile.operators.timetable import build_timetable, index_timetable
     from turnstile.sources.topics import read_event_stream
     from turnstile.streaming.visit_stream import start_visit_status_stream
@@ -99,6 +101,7 @@ def serve(argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run a job, ``publish`` or ``serve``; returns the exit status."""
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["serve"]:
         return serve(argv[1:])

@@ -17,6 +17,7 @@ from turnstile.sources.topics import INPUT_TOPIC, read_topic, spread
 
 
 def opening_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The opening-hours table of the folder."""
     return read_table(spark, folder, OPENING_HOURS)
 
 
@@ -36,10 +37,12 @@ def visit_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def routed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The output-topic records of the folder."""
     return read_table(spark, folder, ROUTED_MESSAGES)
 
 
 def visit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered landing files of the folder, one row per file."""
     return read_table(spark, folder, VISIT_FILES)
 
 
@@ -64,6 +67,7 @@ def time_ns_sql(text: str) -> str:
 
 
 def is_valid_time_sql(text: str) -> str:
+    """SQL that is true when the text is a whole valid time of day."""
     return f"coalesce(regexp_full_match({text}, '{VALID_TIME_REGEX}'), false)"
 
 
@@ -116,10 +120,12 @@ routed_visits AS (
   FROM judged_visits
 )"""
 
-# Both ends trimmed of U+0000 to U+0020.
+
 def trim_sql(text: str) -> str:
+    """SQL for the text with U+0000 to U+0020 removed at both ends."""
     return f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
 
 def json_message_sql(location: str, time: str, status: str) -> str:
+    """SQL for the compact JSON message of a visit."""
     return f"CAST(json_object('location', {location}, 'time', {time}, 'status', {status}) AS VARCHAR)"

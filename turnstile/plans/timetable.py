@@ -15,6 +15,7 @@ def save_timetable(timetable: DataFrame, target: str) -> None:
 
 
 def load_timetable(spark: SparkSession, target: str) -> DataFrame:
+    """Read a range table saved by ``save_timetable``."""
     return spark.read.parquet(target)
 
 

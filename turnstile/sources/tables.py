@@ -11,6 +11,7 @@ ROUTED_MESSAGES = "routed_messages"
 
 
 def table_path(folder: str, name: str) -> str:
+    """The path of a named table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
