@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from array import array
 from dataclasses import dataclass, field
 
@@ -32,6 +33,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 # A piece never goes on behind the end of a word or over a line feed.
 WORD = re.compile(r"\x20*[^\x20\n]+|\n|\x20+")
 MAX_CACHED_WORDS = 1_000_000
+# Ids of words by model; they outlive a task, as Python workers are reused.
+_WORDS: dict[str, dict[str, bytes]] = {}
 
 
 @dataclass
@@ -96,10 +99,7 @@ class PieceModel:
         self.byte_ids = byte_ids
         self.byte_score = min(self.scores.values(), default=0.0) - 10.0
         self.texts = {i: piece for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.cache: dict[str, bytes] = {}
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"cache": {}}
+        self.key = uuid.uuid4().hex
 
     def encode_word(self, word: str) -> list[int]:
         """The best pieces of one word, by the Viterbi algorithm."""
@@ -133,7 +133,7 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text. Common words come from a bounded cache."""
-        parts, cache = [], self.cache
+        parts, cache = [], _WORDS.setdefault(self.key, {})
         for word in WORD.findall(" " + text):
             ids = cache.get(word)
             if ids is None:
