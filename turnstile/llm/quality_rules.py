@@ -151,18 +151,18 @@ def learn_rules(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
-    rows = materialize(
+    # Written out before the limits apply, else Spark would filter every document ahead of the join.
+    counted = materialize(
         documents.select("doc_id", "text")
-        .join(labelled, "doc_id")
-        .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts"))
-        .where(~fails_limits(F.col("counts")))
-        .select(
-            (F.col("quality") == 0).alias("poor"),
-            (F.pmod(F.xxhash64(F.lit("grow"), "doc_id"), F.lit(3)) > 0).alias("grow"),
-            features(F.col("counts")).alias("features"),
-        ),
+        .join(F.broadcast(labelled), "doc_id")
+        .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts")),
         "quality-rules",
     )
+    rows = counted.where(~fails_limits(F.col("counts"))).select(
+        (F.col("quality") == 0).alias("poor"),
+        (F.pmod(F.xxhash64(F.lit("grow"), "doc_id"), F.lit(3)) > 0).alias("grow"),
+        features(F.col("counts")).alias("features"),
+    )
     names = rows.schema["features"].dataType.names
     quantiles = rows.agg(
         *[F.percentile_approx(f"features.{n}", [i / 32 for i in range(1, 32)]).alias(n) for n in names]
