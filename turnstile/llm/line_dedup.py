@@ -76,11 +76,17 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8, into: str =
             kept.append(text)
         return pd.Series(kept, dtype=object)
 
-    documents = documents.drop(into)
-    keyed = documents.withColumn("row", F.xxhash64("doc_id", "text"))
-    joined = keyed.join(repeated_lines(keyed, min_words).withColumnRenamed("removed", into), "row", "left")
-    none = F.array().cast(SPANS)
-    return joined.withColumn("text", cut("text", into)).select(*documents.columns, F.coalesce(into, none).alias(into))
+    row = F.xxhash64("doc_id", "text").alias("row")
+    repeated = repeated_lines(documents.select("doc_id", "text", row), min_words)
+    # Packed, the documents' own columns can't clash with those of the join.
+    packed = documents.select(F.struct(*documents.columns).alias("document"), row)
+    columns = [
+        (cut("document.text", "removed") if name == "text" else F.col("document")[name]).alias(name)
+        for name in documents.columns
+        if name != into
+    ]
+    found = F.coalesce("removed", F.array().cast(SPANS)).alias(into)
+    return packed.join(repeated, "row", "left").select(*columns, found)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
