@@ -31,7 +31,7 @@ JOBS = {
     "validate_lines_lenient": (visits.validate_lines_lenient, visits.LENIENT_VERDICTS_SQL),
     "late_visit_records": (visits.late_visit_records, visits.LATE_VISIT_RECORDS_SQL),
     "visit_status_batch": (visits.visit_status_batch, visits.ROUTED_MESSAGES_SQL),
-    "backfill_visit_window": (visits.backfill_visit_window, visits.BACKFILL_LAST_WEEK_SQL),
+    "backfill_visit_window": (visits.backfill_visit_window, visits.ROUTED_MESSAGES_SQL),
     "decode_visits": (messages.decode_visits, messages.DECODED_MESSAGES_SQL),
     "audit_from_outputs": (messages.audit_from_outputs, messages.AUDIT_FROM_OUTPUTS_SQL),
     "revalidate_dead_letters": (messages.revalidate_dead_letters, messages.REEMITTED_DEAD_LETTERS_SQL),

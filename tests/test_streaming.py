@@ -56,7 +56,7 @@ def test_stream_equals_batch_over_several_micro_batches(spark, index, tmp_path):
     assert audit.count() == len(LINES)
     assert all(r["line"].startswith(("OK >> ", "NOK >> ")) for r in audit.collect())
     for topic in ("trip-steps", "trip-dlq"):
-        files = os.listdir(tmp_path / "job" / "outputs" / f"topic={topic}" / "batch=0")
+        files = os.listdir(tmp_path / "job" / "outputs" / "batch=0" / f"topic={topic}")
         assert any(f.endswith(".gz.parquet") for f in files)
 
 
@@ -136,7 +136,7 @@ def test_outputs_hold_one_folder_per_topic(spark, index, tmp_path):
     outputs = read_routed(spark, str(tmp_path / "job" / "outputs"))
     per_topic = {r["topic"]: r["count"] for r in outputs.groupBy("topic").count().collect()}
     assert per_topic == {"trip-steps": 13, "trip-dlq": 12}
-    steps = spark.read.parquet(str(tmp_path / "job" / "outputs" / "topic=trip-steps"))
+    steps = spark.read.parquet(str(tmp_path / "job" / "outputs" / "batch=*" / "topic=trip-steps"))
     assert steps.where(F.col("value").contains('"status":"NOK"')).count() == 0
 
 

@@ -45,15 +45,17 @@ def encode_visit(
 def message_check(value: Column | str = "value") -> Column:
     """A filter condition that is true for a decodable message and raises otherwise.
 
-    Null or empty text passes (it decodes to null). Text that is not a JSON
-    object, or an object with a field other than the three, stops the job.
+    Null or empty text passes (it decodes to null). Text that is not one JSON
+    object and nothing else, or an object with a field other than the three, stops the job.
     """
     text = _col(value)
     keys = F.json_object_keys(text)
+    # Keys are read from the first object; as an array element, the text must be one value and no more.
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     unknown_keys = F.array_except(keys, F.array(*[F.lit(name) for name in VISIT_FIELDS]))
     return (
         F.when(text.isNull() | (text == ""), F.lit(True))
-        .when(keys.isNull(), F.raise_error(F.concat(F.lit("message is not a JSON object: "), text)))
+        .when(keys.isNull() | (F.coalesce(values, F.lit(0)) != 1), F.raise_error(F.concat(F.lit("message is not a JSON object: "), text)))
         .when(
             F.size(unknown_keys) > 0,
             F.raise_error(F.concat(F.lit("message has an unknown field: "), text)),

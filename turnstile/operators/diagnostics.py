@@ -17,8 +17,7 @@ from pyspark.sql.window import Window
 from turnstile.functions.names import normal_name
 from turnstile.functions.text import field, split_fields
 from turnstile.functions.times import is_valid_time, time_of_day_ns
-from turnstile.operators.sizing import estimated_bytes
-from turnstile.operators.timetable import DEFAULT_BROADCAST_LIMIT_BYTES, mark_open
+from turnstile.operators.timetable import mark_open
 from turnstile.operators.visits import (
     ACCEPTED,
     LENIENT_REJECTED,
@@ -93,56 +92,28 @@ def known_locations(hours: DataFrame) -> DataFrame:
     return hours.select("location").distinct()
 
 
-def join_small(left: DataFrame, small: DataFrame, on: str, how: str, limit: int) -> DataFrame:
-    """Join to a side of names that is broadcast only when proven small.
-
-    The estimate sums the bytes of the ``on`` column plus a per-row overhead.
-    Beyond the limit both sides are shuffled on ``on``.
-    """
-    if estimated_bytes(small, on) <= limit:
-        return left.join(F.broadcast(small), on, how)
-    return left.join(small, on, how)
-
-
-def unknown_locations(
-    visits: DataFrame,
-    hours: DataFrame,
-    *,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def unknown_locations(visits: DataFrame, hours: DataFrame) -> DataFrame:
     """Per location text with no opening-hours row: ``location, records``.
 
-    Matching is exact; the empty text is a location like any other. Unknown
-    rows are found by an anti join against the known names (broadcast when
-    small), before anything is shuffled.
+    Matching is exact; the empty text is a location like any other. Visits are
+    counted per location first, so a busy place is one row when it is looked up.
     """
-    known = known_locations(hours).cache()
-    unknown = join_small(visits.select("location"), known, "location", "left_anti", broadcast_limit_bytes)
-    return unknown.groupBy("location").agg(F.count(F.lit(1)).alias("records"))
+    counted = visits.groupBy("location").agg(F.count(F.lit(1)).alias("records"))
+    return counted.join(known_locations(hours), "location", "left_anti")
 
 
-def near_miss_locations(
-    unknown: DataFrame,
-    hours: DataFrame,
-    *,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def near_miss_locations(unknown: DataFrame, hours: DataFrame) -> DataFrame:
     """Pair unknown locations with known names of the same normal form.
 
     ``unknown`` has ``location, records`` (see ``unknown_locations``). Each
     distinct name is normalized once; the pairs come from an equi-join on the
-    normal form, so no name is compared with every other. The known names
-    are few (one per place) and are broadcast when proven small, so many
-    spellings of one popular place do not meet in one task.
+    normal form, so no name is compared with every other.
     """
-    candidates = (
-        known_locations(hours)
-        .select(F.col("location").alias("candidate"), normal_name("location").alias("_normal"))
-        .cache()
+    candidates = known_locations(hours).select(
+        F.col("location").alias("candidate"), normal_name("location").alias("_normal")
     )
     misses = unknown.select("location", "records", normal_name("location").alias("_normal"))
-    pairs = join_small(misses, candidates, "_normal", "inner", broadcast_limit_bytes)
-    return pairs.select("location", "candidate", "records")
+    return misses.join(candidates, "_normal").select("location", "candidate", "records")
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
@@ -168,7 +139,6 @@ def late_records(
     records: DataFrame,
     *,
     block_size: int = DEFAULT_OFFSET_BLOCK,
-    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Records stamped earlier than some record before them in their partition.
 
@@ -192,9 +162,6 @@ def late_records(
     carried = block_max.select(*keys, F.max("_block_max").over(earlier_blocks).alias("_carried")).where(
         F.col("_carried").isNotNull()
     )
-    carried = carried.cache()
-    size = estimated_bytes(carried, "topic")
-    carried = F.broadcast(carried) if size <= broadcast_limit_bytes else carried
     within = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     with_prior = blocked.join(carried, keys, "left").withColumn(
         "latest_before", F.greatest(F.max("timestamp").over(within), F.col("_carried"))

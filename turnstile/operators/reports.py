@@ -37,11 +37,11 @@ def routing_counts_by_hour(validated: DataFrame) -> DataFrame:
 
 def reject_counts_by_device(validated: DataFrame) -> DataFrame:
     """Per non-null record key: ``records`` and ``rejected``."""
-    return (
-        validated.where(F.col("key").isNotNull())
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("records"), _rejected().alias("rejected"))
+    counts = validated.groupBy("key").agg(
+        F.count(F.lit(1)).alias("records"), _rejected().alias("rejected"), F.count("key").alias("_keyed")
     )
+    # A filter on the key itself would reach the scan and skip records before they are checked.
+    return counts.where(F.col("_keyed") > 0).drop("_keyed")
 
 
 def output_messages_by_day(messages: DataFrame) -> DataFrame:

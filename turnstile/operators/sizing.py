@@ -2,9 +2,8 @@
 
 A side is broadcast only when its estimated size is within a limit. The
 estimate sums the bytes of one text column plus a fixed overhead per row, an
-upper bound for the narrow tables it is used on. Estimates are remembered by
-the semantic hash of the plan, so measuring the same cached table again (in
-another job or the next micro-batch) runs no job.
+upper bound for the narrow tables it is used on. It is measured each time it is
+asked for, since files may have changed under an equal plan.
 """
 
 from __future__ import annotations
@@ -15,22 +14,8 @@ from pyspark.sql import functions as F
 # Bytes assumed per row besides the text column: row header and numbers.
 ROW_OVERHEAD_BYTES = 64
 
-_KNOWN: dict[tuple[int, str], int] = {}
-_KEPT = 64
-
 
 def estimated_bytes(df: DataFrame, text_column: str) -> int:
     """An upper estimate of ``df``'s size once collected for a broadcast."""
-    try:
-        key = (df.semanticHash(), text_column)
-    except Exception:
-        key = None
-    if key is not None and key in _KNOWN:
-        return _KNOWN[key]
     total = df.agg(F.sum(F.coalesce(F.octet_length(text_column), F.lit(0)) + ROW_OVERHEAD_BYTES)).first()[0]
-    size = int(total or 0)
-    if key is not None:
-        if len(_KNOWN) >= _KEPT:
-            _KNOWN.pop(next(iter(_KNOWN)))
-        _KNOWN[key] = size
-    return size
+    return int(total or 0)

@@ -71,8 +71,7 @@ def index_timetable(timetable: DataFrame) -> DataFrame:
     location's few ranges: a range starts a new merged range when it opens
     after every earlier range has closed.
 
-    The result is small (a few rows per place) and is cached for reuse by
-    every batch and micro-batch that looks visits up.
+    The result is small, a few rows per place.
     """
     usable = timetable.where(F.col("start_ns") <= F.col("end_ns"))
     order = Window.partitionBy("location").orderBy("start_ns", "end_ns")
@@ -83,7 +82,6 @@ def index_timetable(timetable: DataFrame) -> DataFrame:
         grouped.groupBy("location", "_piece")
         .agg(F.min("start_ns").alias("start_ns"), F.max("end_ns").alias("end_ns"))
         .drop("_piece")
-        .cache()
     )
 
 
@@ -101,6 +99,7 @@ def mark_open(
     *,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    index_bytes: int | None = None,
 ) -> DataFrame:
     """Add a boolean column: is the location open at the time?
 
@@ -108,7 +107,9 @@ def mark_open(
     form count) contains the time, bounds included. Unknown locations and
     null times are not open. Every visit keeps exactly one row.
 
-    The index is broadcast when its estimated size is within the limit; the
+    The index is broadcast when its size is within the limit. The size is
+    estimated here unless ``index_bytes`` gives it, as a stream does that looks
+    up every micro-batch in one index. The
     lookup is then a hash join with a range condition, inside whole-stage
     codegen. A larger index is joined by shuffling both sides, with each
     visit given one of ``salt_buckets`` salts and the index copied once per
@@ -125,7 +126,8 @@ def mark_open(
         & (F.col("_at") >= F.col("_from"))
         & (F.col("_at") <= F.col("_to"))
     )
-    if estimated_index_bytes(index) <= broadcast_limit_bytes:
+    size = estimated_index_bytes(index) if index_bytes is None else index_bytes
+    if size <= broadcast_limit_bytes:
         joined = probe.join(F.broadcast(lookup), condition, "left")
     else:
         salted_probe = probe.withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.operators.timetable import build_timetable, index_timetable
+from turnstile.session import new_work_folder
 from turnstile.sources.tables import (
     OPENING_HOURS,
     ROUTED_MESSAGES,
@@ -22,8 +23,15 @@ def opening_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timetable_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The cached per-location lookup built from the opening hours."""
-    return index_timetable(build_timetable(opening_hours(spark, folder)))
+    """The per-location lookup built from the current opening hours.
+
+    It is written to a work folder of its own, so a job or stream keeps the hours
+    it began with, and a later job never meets the hours of an earlier one.
+    """
+    index = index_timetable(build_timetable(opening_hours(spark, folder)))
+    snapshot = new_work_folder(spark, "timetable")
+    index.write.parquet(snapshot)
+    return spark.read.schema(index.schema).parquet(snapshot)
 
 
 def visit_records(spark: SparkSession, folder: str, topic: str | list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from turnstile.plans.inputs import timetable_index
 from turnstile.plans.visits import ROUTED_MESSAGES_SQL, lenient_sql
 from turnstile.session import new_work_folder
 from turnstile.sources.outputs import read_routed
-from turnstile.sources.tables import ROUTED_MESSAGES, VISIT_RECORDS
+from turnstile.sources.tables import ROUTED_MESSAGES, VISIT_RECORDS, stream_path
 from turnstile.sources.topics import (
     DEAD_LETTER_TOPIC,
     IMPORT_TOPIC,
@@ -30,9 +30,6 @@ from turnstile.streaming.visit_stream import (
     start_visit_status_stream,
 )
 
-VISIT_RECORD_FILES = f"{VISIT_RECORDS}.parquet"
-ROUTED_MESSAGE_FILES = f"{ROUTED_MESSAGES}.parquet"
-
 
 def run_visit_status_stream(
     spark: SparkSession,
@@ -40,7 +37,6 @@ def run_visit_status_stream(
     index: DataFrame,
     work: str,
     *,
-    files: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the validator stream over a topic folder until it has caught up.
@@ -50,9 +46,7 @@ def run_visit_status_stream(
     ``work`` folder after more records arrive resumes where it stopped.
     Returns what the outputs hold.
     """
-    records = read_topic_stream(
-        spark, source, INPUT_TOPIC, files=files, max_files_per_trigger=max_files_per_trigger
-    )
+    records = read_topic_stream(spark, source, INPUT_TOPIC, max_files_per_trigger=max_files_per_trigger)
     query = start_visit_status_stream(
         records,
         index,
@@ -68,15 +62,14 @@ def run_visit_status_stream(
 def visit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The validator service: input topic in, two gzip outputs and audit out."""
     work = new_work_folder(spark, "visit-status-stream")
-    return run_visit_status_stream(
-        spark, folder, timetable_index(spark, folder), work, files=VISIT_RECORD_FILES
-    )
+    source = stream_path(spark, folder, VISIT_RECORDS)
+    return run_visit_status_stream(spark, source, timetable_index(spark, folder), work)
 
 
 def read_visit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Everything read from the input topic by a stream subscribed to it."""
     work = new_work_folder(spark, "visit-events-capture")
-    records = read_topic_stream(spark, folder, INPUT_TOPIC, files=VISIT_RECORD_FILES)
+    records = read_topic_stream(spark, stream_path(spark, folder, VISIT_RECORDS), INPUT_TOPIC)
     rows = records.select("key", "value", "topic", "partition", "offset", "timestamp")
     start_table_stream(rows, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return spark.read.schema(rows.schema).parquet(f"{work}/table")
@@ -85,7 +78,7 @@ def read_visit_stream(spark: SparkSession, folder: str) -> DataFrame:
 def decode_dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The dead-letter topic followed as a stream into a typed visit table."""
     work = new_work_folder(spark, "dead-letters")
-    messages = read_topic_stream(spark, folder, DEAD_LETTER_TOPIC, files=ROUTED_MESSAGE_FILES)
+    messages = read_topic_stream(spark, stream_path(spark, folder, ROUTED_MESSAGES), DEAD_LETTER_TOPIC)
     query = start_dead_letter_decoder(messages, f"{work}/table", f"{work}/checkpoint", query_name=None)
     query.awaitTermination()
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(f"{work}/table")
@@ -94,7 +87,7 @@ def decode_dead_letter_stream(spark: SparkSession, folder: str) -> DataFrame:
 def lenient_import_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The partner-feed topic validated leniently as a stream."""
     work = new_work_folder(spark, "lenient-imports")
-    records = read_topic_stream(spark, folder, IMPORT_TOPIC, files=VISIT_RECORD_FILES)
+    records = read_topic_stream(spark, stream_path(spark, folder, VISIT_RECORDS), IMPORT_TOPIC)
     query = start_lenient_stream(
         records, timetable_index(spark, folder), f"{work}/table", f"{work}/checkpoint", query_name=None
     )

@@ -8,7 +8,7 @@ checkpoint folder and return what was written.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,14 +176,6 @@ def _timestamp(value: datetime | str):
     return F.lit(text).cast("timestamp_ntz")
 
 
-# Length of the backfill window when none is given: the last week of records.
-DEFAULT_BACKFILL_DAYS = 7
-
-# End of the default window when the topic holds no record: a window that
-# selects nothing.
-EMPTY_TOPIC_END = datetime(1970, 1, 1)
-
-
 def backfill_visit_window(
     spark: SparkSession,
     folder: str,
@@ -192,20 +184,15 @@ def backfill_visit_window(
 ) -> DataFrame:
     """Re-run validation and routing for records with ``start <= timestamp < end``.
 
-    Late records count by their own broker timestamp. Without a window, the
-    last seven days up to the newest record are re-run. Results are written
-    to both outputs (gzip) in a fresh folder and returned.
+    Late records count by their own broker timestamp. A bound that is not given
+    does not limit. Results are written to both outputs (gzip) in a fresh folder
+    and returned.
     """
-    events = visit_events(spark, folder)
-    if end is None:
-        newest = events.agg(F.max("timestamp")).first()[0]
-        end = newest + timedelta(microseconds=1) if newest is not None else EMPTY_TOPIC_END
-    if start is None:
-        end_ts = datetime.fromisoformat(end) if isinstance(end, str) else end
-        start = end_ts - timedelta(days=DEFAULT_BACKFILL_DAYS)
-    window = events.where(
-        (F.col("timestamp") >= _timestamp(start)) & (F.col("timestamp") < _timestamp(end))
-    )
+    window = visit_events(spark, folder)
+    if start is not None:
+        window = window.where(F.col("timestamp") >= _timestamp(start))
+    if end is not None:
+        window = window.where(F.col("timestamp") < _timestamp(end))
     routed = ops.strict_visits(window, timetable_index(spark, folder))
     target = new_work_folder(spark, "backfill")
     write_routed(_messages(routed), target)
@@ -336,14 +323,6 @@ ROUTED_MESSAGES_SQL = f"""WITH {STRICT_VISITS_SQL}
 SELECT out_topic AS topic, key, {json_message_sql('location', 'time', 'status')} AS value
 FROM routed_visits"""
 
-BACKFILL_LAST_WEEK_SQL = f"""WITH {STRICT_VISITS_SQL},
-bounds AS (
-  SELECT max(timestamp) + INTERVAL 1 MICROSECOND AS window_end FROM visit_records WHERE topic = 'visit-events'
-)
-SELECT out_topic AS topic, key, {json_message_sql('location', 'time', 'status')} AS value
-FROM routed_visits, bounds
-WHERE timestamp >= window_end - INTERVAL 7 DAY AND timestamp < window_end"""
-
 LATE_VISIT_RECORDS_SQL = """WITH prior AS (
   SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before

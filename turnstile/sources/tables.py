@@ -15,6 +15,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A pattern that makes a stream read a named table, one file or a folder of parts.
+
+    A stream takes a plain path as a folder and would wait for files for ever
+    where there is no table, so a missing table is an error here.
+    """
+    read_table(spark, folder, name)
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named table; a missing table is an error."""
     return spark.read.parquet(table_path(folder, name))

@@ -17,6 +17,7 @@ data, and each micro-batch reads only files it has not read before.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +42,10 @@ RECORD_SCHEMA = T.StructType(
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 
+# A backlog is worked off in micro-batches of about this many bytes of files.
+DEFAULT_BATCH_BYTES = str(16 * 1024**3)
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("key").cast("string").alias("key"),
@@ -60,6 +65,13 @@ def _topic_filter(topic: str | list[str] | None) -> Column | None:
     return F.col("topic").isin(*topics)
 
 
+def _subscription(topic: str | list[str] | None) -> tuple[str, str]:
+    """The broker option that names the topics; without any, all are read."""
+    if topic is None:
+        return "subscribePattern", ".*"
+    return "subscribe", topic if isinstance(topic, str) else ",".join(topic)
+
+
 # How many times its own partition count an input may be spread over.
 MAX_SPREAD_FACTOR = 8
 
@@ -100,7 +112,7 @@ def read_topic(
     opts = dict(options or {})
     if fmt == "kafka":
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", location)
-        reader = reader.option("subscribe", topic if isinstance(topic, str) else ",".join(topic))
+        reader = reader.option(*_subscription(topic))
         return _from_kafka(reader.options(**opts).load())
     reader = spark.read.format(fmt).schema(RECORD_SCHEMA).options(**opts)
     if files:
@@ -123,14 +135,18 @@ def read_topic_stream(
     """Subscribe to one or more topics as an unbounded stream of records."""
     opts = dict(options or {})
     if fmt == "kafka":
+        # A first start reads what the topic retains; later starts go on from the checkpoint.
+        opts.setdefault("startingOffsets", "earliest")
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
-        reader = reader.option("subscribe", topic if isinstance(topic, str) else ",".join(topic))
+        reader = reader.option(*_subscription(topic))
         return _from_kafka(reader.options(**opts).load())
     reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA).options(**opts)
     if files:
         reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif "maxBytesPerTrigger" not in opts:
+        reader = reader.option("maxBytesPerTrigger", DEFAULT_BATCH_BYTES)
     df = reader.load(location)
     condition = _topic_filter(topic)
     return df if condition is None else df.where(condition)
@@ -148,6 +164,17 @@ def read_event_stream(
     return read_topic_stream(spark, location, INPUT_TOPIC, fmt=fmt, files=files, options=options)
 
 
+def _next_offset(spark: SparkSession, location: str, topic: str, fmt: str) -> int:
+    """One more than the largest offset of a topic folder; zero for a new one."""
+    try:
+        last = read_topic(spark, location, topic, fmt=fmt).agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def publish_events(
     lines: DataFrame,
     location: str,
@@ -159,7 +186,9 @@ def publish_events(
     """Append event lines to a topic with null keys; returns once written.
 
     ``lines`` needs a ``value`` column. Lines are appended unchanged and in no
-    particular order. A failed write fails the job rather than skipping lines.
+    particular order. In a topic folder they get offsets behind all earlier ones,
+    unique but with gaps; one writer at a time may append. A failed write fails
+    the job rather than skipping lines.
     """
     records = lines.select(
         F.lit(None).cast("string").alias("key"),
@@ -181,8 +210,8 @@ def publish_events(
         "key",
         "value",
         "topic",
-        F.spark_partition_id().alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
+        F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + _next_offset(lines.sparkSession, location, topic, fmt)).alias("offset"),
         F.localtimestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
     )

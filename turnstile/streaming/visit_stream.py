@@ -6,11 +6,12 @@ two outputs and one audit line per routed row. It runs as a single streaming
 query, so the input is read once and progress is committed once per
 micro-batch in its checkpoint.
 
-Each micro-batch is written with its batch id as a partition of the outputs
-(``topic=<t>/batch=<id>``) and of the audit table, replacing that partition
-only. A batch replayed after a crash therefore replaces its own earlier,
-possibly partial, files: the outputs hold every record exactly once across
-restarts. With a broker as the target the delivery is at least once, as with
+Each micro-batch is written to a folder of its own in the outputs
+(``batch=<id>/topic=<t>``) and in the audit table, replacing that folder as a
+whole. A batch replayed after a crash therefore replaces all of its own earlier
+files, also when opening hours changed and a visit now goes to the other output.
+Audit lines are derived from the messages just written, so no batch is kept in
+memory. With a broker as the target the delivery is at least once, as with
 any broker producer.
 
 The other starters follow a topic and append typed rows to a table through the
@@ -26,6 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.functions.messages import decoded_visit, encode_visit, message_check
 from turnstile.operators import visits as ops
+from turnstile.operators.messages import decode_visits
+from turnstile.operators.timetable import estimated_index_bytes
+from turnstile.sources.outputs import read_routed
 from turnstile.sources.topics import spread
 
 BATCH_COLUMN = "batch"
@@ -59,15 +63,11 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _replace_batch(df: DataFrame, target: str, batch_id: int, partition_by: list[str], compression: str) -> None:
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", compression)
-        .partitionBy(*partition_by, BATCH_COLUMN)
-        .parquet(target)
-    )
+def _replace_batch(df: DataFrame, target: str, batch_id: int, compression: str) -> str:
+    """Write a micro-batch as its folder of ``target``, in place of an earlier attempt."""
+    folder = f"{target}/{BATCH_COLUMN}={batch_id}"
+    df.write.mode("overwrite").option("compression", compression).partitionBy("topic").parquet(folder)
+    return folder
 
 
 def start_visit_status_stream(
@@ -93,27 +93,25 @@ def start_visit_status_stream(
     arguments; the default processes what is available and stops.
     """
 
+    join_options.setdefault("index_bytes", estimated_index_bytes(index))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         routed = ops.strict_visits(spread(batch), index, **join_options)
-        messages = routed.select(
-            "topic", "key", encode_visit().alias("value"), ops.audit_line().alias("line")
-        ).persist()
-        try:
-            out = messages.select("topic", "key", "value")
-            if target_format == "kafka":
-                (
-                    out.write.format("kafka")
-                    .option("kafka.bootstrap.servers", target)
-                    .option("kafka.compression.type", "gzip")
-                    .options(**(target_options or {}))
-                    .save()
-                )
-            else:
-                _replace_batch(out, target, batch_id, ["topic"], "gzip")
-            if audit_target:
-                _replace_batch(messages.select("topic", "line"), audit_target, batch_id, [], "snappy")
-        finally:
-            messages.unpersist()
+        messages = routed.select("topic", "key", encode_visit().alias("value"))
+        if target_format == "kafka":
+            (
+                messages.write.format("kafka")
+                .option("kafka.bootstrap.servers", target)
+                .option("kafka.compression.type", "gzip")
+                .options(**(target_options or {}))
+                .save()
+            )
+        else:
+            written = _replace_batch(messages, target, batch_id, "gzip")
+            messages = read_routed(batch.sparkSession, written, missing_ok=True)
+        if audit_target:
+            lines = decode_visits(messages).select("topic", ops.audit_line().alias("line"))
+            _replace_batch(lines, audit_target, batch_id, "snappy")
 
     writer = (
         records.select("key", "value").writeStream.outputMode("append")
