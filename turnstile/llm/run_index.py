@@ -39,24 +39,26 @@ def _packed(text: np.ndarray) -> np.ndarray:
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in order, by doubling the compared length."""
     key, length = _packed(text), 7
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ranks = np.empty(len(text), np.int64)
-    tied = np.arange(len(text))
-    while True:
-        # ``tied`` are the places in ``order`` whose suffixes still equal a neighbour.
-        changed = np.concatenate([[True], key[order[1:]] != key[order[:-1]]])
-        ranks[order] = np.maximum.accumulate(np.where(changed, np.arange(len(order)), 0))
-        alone = changed & np.concatenate([changed[1:], [True]])
-        tied = np.flatnonzero(~alone)
-        if not len(tied):
-            return order
+    changed = np.concatenate([[True], key[order[1:]] != key[order[:-1]]])
+    ranks[order] = np.maximum.accumulate(np.where(changed, np.arange(len(order)), 0))
+    # The places in ``order`` whose suffixes equal a neighbour so far.
+    tied = np.flatnonzero(~(changed & np.concatenate([changed[1:], [True]])))
+    while len(tied):
         after = order[tied] + length
         following = np.where(after < len(text), ranks[np.minimum(after, len(text) - 1)] + 1, 0)
-        sorting = np.lexsort((following, ranks[order[tied]]))
+        # Equal suffixes lie together, so sorting by rank first keeps each in its group's places.
+        finer = ranks[order[tied]] * (len(text) + 1) + following
+        sorting = np.argsort(finer)
         order[tied] = order[tied][sorting]
-        key = ranks.astype(np.uint64) * np.uint64(len(text) + 1)
-        key[order[tied]] += following[sorting].astype(np.uint64)
+        finer = finer[sorting]
+        new = np.concatenate([[True], finer[1:] != finer[:-1]])
+        ranks[order[tied]] = np.maximum.accumulate(np.where(new, tied, 0))
+        # Only suffixes that still equal a neighbour go on.
+        tied = tied[~(new & np.concatenate([new[1:], [True]]))]
         length *= 2
+    return order
 
 
 class RunIndex:
