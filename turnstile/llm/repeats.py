@@ -146,6 +146,8 @@ def repeated_spans(documents: DataFrame, max_indexed: int = MAX_INDEXED) -> Data
     )
     found = materialize(found, "segments")
     again = found.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    # Written out, so that Spark can split a very common anchor in the join.
+    again = materialize(again, "repeated-anchors")
     shared = materialize(found.join(again, "anchor"), "shared-segments")
     distinct = shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "last")).alias("example")
