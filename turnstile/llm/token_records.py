@@ -22,13 +22,13 @@ empty table gives an empty index.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +40,17 @@ from turnstile.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MASK = 0xA282EAD8
-WORD = re.compile(r"[^\x20\t\n\r]+")
-MAX_CACHED_WORDS = 1_000_000
-INDEX = "file string, part int, doc_id {id_type}, offset long, length long, first long, n_tokens long, id_bytes int"
+MAX_KNOWN = 1_000_000
+ROWS_AT_ONCE = 2500
+INDEX = "doc_id {id_type}, file string, part int, offset long, length long, first long, n_tokens long, id_bytes int"
+PLACE = pa.schema(
+    {"file": pa.string(), "part": pa.int32()}
+    | dict.fromkeys(("offset", "length", "first", "n_tokens"), pa.int64())
+    | {"id_bytes": pa.int32()}
+)
 
 # Ids of words by tokenizer; they outlive a task, as Python workers are reused.
-_WORDS: dict[str, dict[str, bytes]] = {}
+_WORDS: dict[int, dict[str, bytes]] = {}
 
 
 def masked_checksum(data: bytes) -> int:
@@ -84,42 +89,58 @@ class TextEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark already gives every core a task; a thread pool in each would only add to the work.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known = _WORDS.setdefault(str(zlib.crc32(definition.encode())), {})
+        self.words = _WORDS.setdefault(zlib.crc32(definition.encode()), {"": b""})
         probe = ["It's", "a1,", "(B)", "été.", "-x"]
-        self.by_word = self._ids("  ".join(probe)) == b"".join(map(self._ids, probe)) == self._ids("\n".join(probe) + "\n")
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = b"".join(map(self._ids, probe))
+        spaces = (" ", "  ", "\n", "\t", "\r\n", "\v", "\f")
+        self.by_word = all(self._ids(space.join(probe) + space) == ids for space in spaces)
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # A special token between words keeps their ids apart when many are encoded at once.
         self.separator = special[-1] if special else None
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _encode_words(self, words: list[str], at_once: int = 100) -> list[bytes]:
-        if not self.separator or any(self.separator[:2] in word for word in words):
-            return [self._ids(word) for word in words]
-        joined = [self.separator.join(words[i : i + at_once]) for i in range(0, len(words), at_once)]
-        encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        cut = [self.tokenizer.token_to_id(self.separator)]
-        ids = np.array([i for part in encoded for i in (*part.ids, *cut)], self.dtype)
-        ends = np.flatnonzero(ids == cut[0]).tolist()
-        data, size = ids.tobytes(), self.dtype.itemsize
-        return [data[a * size : b * size] for a, b in zip([0, *[end + 1 for end in ends]], ends)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian numbers."""
+    def _encode_words(self, words: list[str], at_once: int = 1000) -> list[bytes]:
+        encoded = []
+        for i in range(0, len(words), at_once):
+            some = words[i : i + at_once]
+            if not self.separator or any(self.separator[:2] in word for word in some):
+                encoded += map(self._ids, some)
+                continue
+            data = self._ids(self.separator.join([*some, ""]))
+            cut = self.tokenizer.token_to_id(self.separator)
+            size = self.dtype.itemsize
+            ends = (np.flatnonzero(np.frombuffer(data, self.dtype) == cut) * size).tolist()
+            encoded += [data[a:b] for a, b in zip([0, *[end + size for end in ends]], ends)]
+        return encoded
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian numbers; a null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            return self._ids(text)
-        words = WORD.findall(text)
-        parts = list(map(self.known.get, words))
-        if None in parts:
-            new = list({word for word, part in zip(words, parts) if part is None})
-            encoded = dict(zip(new, self._encode_words(new)))
-            parts = [encoded[word] if part is None else part for word, part in zip(words, parts)]
-            if len(self.known) < MAX_CACHED_WORDS:
-                self.known.update(encoded)
-        return b"".join(parts)
+            return [self._ids(text) for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.words]
+        encoded = dict(zip(new, self._encode_words(new)))
+        parts = [encoded[word] if word in encoded else self.words[word] for word in distinct]
+        if len(self.words) < MAX_KNOWN:
+            self.words.update(encoded)
+        # Lay the ids of the distinct words out in the order of the texts.
+        pool = np.frombuffer(b"".join(parts), self.dtype)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // self.dtype.itemsize
+        order = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
+        ids = pool[np.arange(ends[-1]) + np.repeat(shift, sizes[order])]
+        cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 def _file_system(folder: str):
@@ -136,7 +157,7 @@ def write_records(documents: DataFrame, folder: str, definition: str, end_id: in
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)
         if batch is None:
             return
@@ -148,18 +169,19 @@ def write_records(documents: DataFrame, folder: str, definition: str, end_id: in
         offset = first = 0
         with system.open_output_stream(f"{path}/{name}") as file:
             while batch is not None:
-                rows = []
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    data = encoder.encode(text or "") + end
-                    record, count = frame(data), len(data) // len(end)
-                    file.write(record)
-                    rows.append((name, part, doc_id, offset, len(record), first, count, len(end)))
-                    offset, first = offset + len(record), first + count
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in INDEX.split(", ")]).astype({"doc_id": batch["doc_id"].dtype})
+                for begin in range(0, len(batch), ROWS_AT_ONCE):
+                    some, rows = batch.slice(begin, ROWS_AT_ONCE), []
+                    for ids in encoder.encode(some["text"]):
+                        record, count = frame(ids + end), len(ids) // len(end) + 1
+                        file.write(record)
+                        rows.append((name, part, offset, len(record), first, count, len(end)))
+                        offset, first = offset + len(record), first + count
+                    places = [pa.array(column, kind) for column, kind in zip(zip(*rows), PLACE.types)]
+                    yield pa.RecordBatch.from_arrays([some["doc_id"], *places], ["doc_id", *PLACE.names])
                 batch = next(batches, None)
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = materialize(ordered.mapInPandas(write, INDEX.format(id_type=kind)), "record-index")
+    index = materialize(ordered.mapInArrow(write, INDEX.format(id_type=kind)), "record-index")
     sizes = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
@@ -172,26 +194,26 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ``ids`` is binary, with four little-endian bytes for each token.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _file_system(folder)
         name = file = None
         for batch in batches:
             ids = []
-            for row in batch.itertuples():
-                if row.file != name:
+            for own, offset, length, size in zip(*(batch[c].to_pylist() for c in ("file", "offset", "length", "id_bytes"))):
+                if own != name:
                     if file:
                         file.close()
-                    name, file = row.file, system.open_input_file(f"{path}/{row.file}")
-                file.seek(row.offset)
-                data = np.frombuffer(unframe(file.read(row.length)), f"<u{row.id_bytes}")
-                ids.append(data.astype("<u4").tobytes())
-            yield batch[["doc_id", "start"]].assign(ids=ids)
+                    name, file = own, system.open_input_file(f"{path}/{own}")
+                file.seek(offset)
+                ids.append(np.frombuffer(unframe(file.read(length)), f"<u{size}").astype("<u4").tobytes())
+            columns = [batch["doc_id"], batch["start"], pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
         if file:
             file.close()
 
     kind = index.schema["doc_id"].dataType.simpleString()
     ordered = index.repartition("file").sortWithinPartitions("file", "offset")
-    return ordered.mapInPandas(read, f"doc_id {kind}, start long, ids binary")
+    return ordered.mapInArrow(read, f"doc_id {kind}, start long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
