@@ -103,7 +103,8 @@ class TextEncoder:
         self.separator = special[-1] if special else None
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        encoded = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded[0].ids, self.dtype).tobytes()
 
     def _encode_words(self, words: list[str], at_once: int = 1000) -> list[bytes]:
         encoded = []
