@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from duckdb_check import assert_same_rows, data_folder, duckdb_rows
-from turnstile.plans import landing, messages, streams, timetable, visits
+from turnstile.plans import landing, messages, streams, timetable, trips, visits
 
 JOBS = {
     "parse_visits": (visits.parse_visits, visits.PARSED_VISITS_SQL),
@@ -37,6 +37,9 @@ JOBS = {
     "revalidate_dead_letters": (messages.revalidate_dead_letters, messages.REEMITTED_DEAD_LETTERS_SQL),
     "output_messages_by_day": (messages.output_messages_by_day, messages.OUTPUT_MESSAGES_BY_DAY_SQL),
     "stale_accepted_messages": (messages.stale_accepted_messages, messages.STALE_ACCEPTED_MESSAGES_SQL),
+    "trip_flows": (trips.trip_flows, trips.TRIP_FLOWS_SQL),
+    "reconcile_outputs": (trips.reconcile_outputs, trips.RECONCILED_OUTPUTS_SQL),
+    "visits_lost_at_midnight": (trips.visits_lost_at_midnight, trips.VISITS_LOST_AT_MIDNIGHT_SQL),
     "write_routed": (messages.write_routed_messages, messages.WRITTEN_MESSAGES_SQL),
     "load_visit_files": (landing.load_visit_files, landing.LOADED_LINES_SQL),
     "file_line_counts": (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),
@@ -57,6 +60,7 @@ STRICT_JOBS = {
     "encode_visits", "status_corrections", "reject_rate_by_location", "routing_counts_by_hour",
     "reject_counts_by_device", "unknown_locations", "near_miss_locations",
     "strict_lenient_disagreements", "visit_status_batch", "visit_status_stream", "backfill_visit_window",
+    "visits_lost_at_midnight",
 }
 
 

@@ -30,6 +30,10 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 # large to broadcast and both sides are shuffled instead.
 DEFAULT_SALT_BUCKETS = 64
 
+# The last nanosecond of a day.
+LAST_NS = 24 * 3600 * 10**9 - 1
+
+
 def bounds_check() -> Column:
     """A filter condition that is true when both bounds are valid times.
 
@@ -61,6 +65,19 @@ def build_timetable(hours: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def written_timetable(hours: DataFrame) -> DataFrame:
+    """Like ``build_timetable``, but closing times hold as written.
+
+    A row that closes before it opens runs past midnight and gives two ranges:
+    from its opening to the end of the day, and from midnight to its closing.
+    """
+    opens, closes = (time_of_day_ns(bound, validated=True) for bound in ("opens", "closes"))
+    piece = lambda start, end: F.struct(start.alias("start_ns"), end.alias("end_ns"))
+    overnight = F.array(piece(opens, F.lit(LAST_NS)), piece(F.lit(0).cast("long"), closes))
+    pieces = F.when(closes < opens, overnight).otherwise(F.array(piece(opens, closes)))
+    return hours.where(bounds_check()).select("location", F.inline(pieces)).distinct()
+
+
 def index_timetable(timetable: DataFrame) -> DataFrame:
     """Each location's opening time as disjoint ranges: ``location, start_ns, end_ns``.
 

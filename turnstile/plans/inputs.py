@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.operators.timetable import build_timetable, index_timetable
+from turnstile.operators.timetable import build_timetable, index_timetable, written_timetable
 from turnstile.session import new_work_folder
 from turnstile.sources.tables import (
     OPENING_HOURS,
@@ -28,10 +28,18 @@ def timetable_index(spark: SparkSession, folder: str) -> DataFrame:
     It is written to a work folder of its own, so a job or stream keeps the hours
     it began with, and a later job never meets the hours of an earlier one.
     """
-    index = index_timetable(build_timetable(opening_hours(spark, folder)))
-    snapshot = new_work_folder(spark, "timetable")
+    return _snapshot(index_timetable(build_timetable(opening_hours(spark, folder))))
+
+
+def written_hours_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lookup with the hours as written, past midnight where they say so."""
+    return _snapshot(index_timetable(written_timetable(opening_hours(spark, folder))))
+
+
+def _snapshot(index: DataFrame) -> DataFrame:
+    snapshot = new_work_folder(index.sparkSession, "timetable")
     index.write.parquet(snapshot)
-    return spark.read.schema(index.schema).parquet(snapshot)
+    return index.sparkSession.read.schema(index.schema).parquet(snapshot)
 
 
 def visit_records(spark: SparkSession, folder: str, topic: str | list[str] | None = None) -> DataFrame:

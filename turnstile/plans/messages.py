@@ -77,7 +77,7 @@ def write_routed_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB SQL stating what each job above returns.
 
-_DECODED_SQL = """decoded AS (
+DECODED_SQL = """decoded AS (
   SELECT *,
          CASE WHEN value IS NULL OR value = '' THEN NULL
               WHEN json_type(value) <> 'OBJECT' THEN error('message is not a JSON object')
@@ -90,17 +90,17 @@ _DECODED_SQL = """decoded AS (
   FROM routed_messages
 )"""
 
-DECODED_MESSAGES_SQL = f"""WITH {_DECODED_SQL}
+DECODED_MESSAGES_SQL = f"""WITH {DECODED_SQL}
 SELECT topic, partition, "offset", key, location, time, status FROM decoded
 WHERE checked IS NOT NULL OR value IS NULL OR value = ''"""
 
-AUDIT_FROM_OUTPUTS_SQL = f"""WITH {_DECODED_SQL}
+AUDIT_FROM_OUTPUTS_SQL = f"""WITH {DECODED_SQL}
 SELECT topic, partition, "offset",
        CASE WHEN topic = 'trip-steps' THEN 'OK >> ' ELSE 'NOK >> ' END
        || coalesce(location, 'null') || ',' || coalesce(time, 'null') || ',' || coalesce(status, 'null') AS line
 FROM decoded WHERE value IS NOT NULL AND value <> '' AND checked IS NOT NULL"""
 
-REEMITTED_DEAD_LETTERS_SQL = f"""WITH {HOURS_RANGES_SQL}, {_DECODED_SQL},
+REEMITTED_DEAD_LETTERS_SQL = f"""WITH {HOURS_RANGES_SQL}, {DECODED_SQL},
 dead AS (
   SELECT *, {time_ns_sql('time')} AS time_ns FROM decoded
   WHERE topic = 'trip-dlq' AND value IS NOT NULL AND value <> '' AND checked IS NOT NULL
@@ -109,7 +109,7 @@ dead AS (
 SELECT d.partition, d."offset", d.key, {json_message_sql('d.location', 'd.time', "'OK'")} AS value
 FROM dead d WHERE {open_sql('d.location', 'd.time_ns')}"""
 
-STALE_ACCEPTED_MESSAGES_SQL = f"""WITH {HOURS_RANGES_SQL}, {_DECODED_SQL},
+STALE_ACCEPTED_MESSAGES_SQL = f"""WITH {HOURS_RANGES_SQL}, {DECODED_SQL},
 accepted AS (
   SELECT *, {time_ns_sql('time')} AS time_ns FROM decoded
   WHERE topic = 'trip-steps' AND value IS NOT NULL AND value <> '' AND checked IS NOT NULL
