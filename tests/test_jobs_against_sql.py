@@ -37,6 +37,7 @@ JOBS = {
     "revalidate_dead_letters": (messages.revalidate_dead_letters, messages.REEMITTED_DEAD_LETTERS_SQL),
     "output_messages_by_day": (messages.output_messages_by_day, messages.OUTPUT_MESSAGES_BY_DAY_SQL),
     "stale_accepted_messages": (messages.stale_accepted_messages, messages.STALE_ACCEPTED_MESSAGES_SQL),
+    "last_seen_places": (streams.last_seen_places, streams.LAST_SEEN_PLACES_SQL),
     "trip_flows": (trips.trip_flows, trips.TRIP_FLOWS_SQL),
     "reconcile_outputs": (trips.reconcile_outputs, trips.RECONCILED_OUTPUTS_SQL),
     "visits_lost_at_midnight": (trips.visits_lost_at_midnight, trips.VISITS_LOST_AT_MIDNIGHT_SQL),

@@ -9,6 +9,8 @@ import pytest
 
 from turnstile.operators import trips
 from turnstile.operators.timetable import written_timetable
+from turnstile.sources.topics import RECORD_SCHEMA, read_topic_stream
+from turnstile.streaming.last_seen import read_last_seen, start_last_seen_stream
 
 DAY = dt.datetime(2026, 6, 1, 12)
 MESSAGES = "key string, value string, timestamp timestamp_ntz"
@@ -60,3 +62,20 @@ def test_overnight_hours_give_two_ranges(spark):
         ("Bar", 1260 * minute, 1440 * minute - 1),
         ("Zoo", 540 * minute, 1020 * minute),
     ]
+
+
+def test_last_seen_table_survives_restarts_and_late_messages(spark, tmp_path):
+    topic, table, progress = (str(tmp_path / name) for name in ("topic", "table", "checkpoint"))
+    hour = dt.timedelta(hours=1)
+    arrivals = [
+        [("a", message("Zoo", "09:00"), DAY, 0), ("b", message("Pool", "09:00"), DAY, 1), ("c", None, DAY + hour, 2)],
+        [("a", message("Museum", "08:00"), DAY - hour, 3), ("b", None, DAY + hour, 4), ("c", message("Zoo", "07:00"), DAY, 5)],
+        [("b", message("Pool", "10:00"), DAY, 6), ("d", message("Bar", "22:00"), DAY, 7), (None, "no message", DAY, 8)],
+        [("d", message("Zoo", "12:00"), DAY, 9)],
+    ]
+    for arrival in arrivals:
+        rows = [(key, value, "trip-steps", 0, offset, stamp, 0) for key, value, stamp, offset in arrival]
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(topic)
+        start_last_seen_stream(read_topic_stream(spark, topic), table, progress).awaitTermination()
+    found = sorted(map(tuple, read_last_seen(spark, table).collect()))
+    assert found == [("a", "Zoo", "09:00", DAY), ("d", "Zoo", "12:00", DAY)]

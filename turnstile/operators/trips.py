@@ -14,10 +14,15 @@ from turnstile.operators.visits import require_valid_time
 HOUR_NS = 3600 * 10**9
 
 
-def decode_complete_visits(messages: DataFrame) -> DataFrame:
-    """Messages with a payload, decoded; one that lacks a field stops the job."""
-    decoded = decode_visits(with_payload(messages))
+def decode_complete_visits(messages: DataFrame, tombstones: bool = False) -> DataFrame:
+    """Decoded messages; one that lacks a field stops the job.
+
+    Messages without a payload are left out, or decoded to nulls with ``tombstones``.
+    """
+    decoded = decode_visits(messages if tombstones else with_payload(messages))
     complete = F.col("location").isNotNull() & F.col("time").isNotNull() & F.col("status").isNotNull()
+    if tombstones:
+        complete |= F.coalesce(F.col("value"), F.lit("")) == ""
     missing = F.raise_error(F.concat(F.lit("message lacks a field: "), F.col("value")))
     return decoded.where(F.when(complete, F.lit(True)).otherwise(missing))
 

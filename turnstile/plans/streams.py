@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.plans.inputs import timetable_index
+from turnstile.plans.messages import DECODED_SQL
 from turnstile.plans.visits import ROUTED_MESSAGES_SQL, lenient_sql
 from turnstile.session import new_work_folder
 from turnstile.sources.outputs import read_routed
 from turnstile.sources.tables import ROUTED_MESSAGES, VISIT_RECORDS, stream_path
 from turnstile.sources.topics import (
+    ACCEPTED_TOPIC,
     DEAD_LETTER_TOPIC,
     IMPORT_TOPIC,
     INPUT_TOPIC,
     read_topic_stream,
 )
+from turnstile.streaming.last_seen import read_last_seen, start_last_seen_stream
 from turnstile.streaming.visit_stream import (
     DEAD_LETTER_SCHEMA,
     LENIENT_VERDICT_SCHEMA,
@@ -95,8 +98,24 @@ def lenient_import_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LENIENT_VERDICT_SCHEMA).parquet(f"{work}/table")
 
 
+def last_seen_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each device was last seen, by following the accepted visits as a stream."""
+    work = new_work_folder(spark, "last-seen")
+    accepted = read_topic_stream(spark, stream_path(spark, folder, ROUTED_MESSAGES), ACCEPTED_TOPIC)
+    start_last_seen_stream(accepted, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return read_last_seen(spark, f"{work}/table")
+
+
 # DuckDB SQL stating what each job above returns.
 
+LAST_SEEN_PLACES_SQL = f"""WITH {DECODED_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS place
+  FROM decoded WHERE topic = 'trip-steps' AND key IS NOT NULL
+)
+SELECT key, location, time, timestamp AS seen FROM ranked
+WHERE place = 1 AND value IS NOT NULL AND value <> '' AND checked IS NOT NULL"""
+
 STREAMED_MESSAGES_SQL = ROUTED_MESSAGES_SQL
 
 CAPTURED_VISIT_EVENTS_SQL = """SELECT key, value, topic, partition, "offset", timestamp
