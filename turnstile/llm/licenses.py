@@ -1,10 +1,12 @@
 """License scans: find license notices in documents by their rarest words.
 
-Every notice is indexed by its highest-IDF words with their positions. The scan
-looks these words up in a document and intersects the postings by relative
-position: words that agree on where the notice would start add up their weight.
-A notice counts if enough of its weight agrees and its key phrases stand in the
-document word for word. A few fixed phrases always count.
+Every notice is indexed by its highest-IDF words with their positions, by how
+many of the scanned documents hold each word. The scan looks these words up in a
+document and intersects the postings by relative position: words that agree on
+where the notice would start add up their weight. A notice counts if enough of
+its weight agrees and its key phrases stand in the document word for word.
+One-line notices word the sentence around the license's name freely, so the full
+name is enough. A few fixed phrases always count.
 
 Defined results for odd input: a null or empty text has no words and no license;
 repeated rows are scanned alike; an output column name that the documents
@@ -14,7 +16,7 @@ already have is replaced.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +55,53 @@ NOTICES = [
         ["redistribution and use in source and binary forms"],
     ),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        ["distribute this software for any purpose with or without fee is hereby granted"],
+    ),
+    (
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        ["free and unencumbered software released into the public domain"],
+    ),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+        ["in no event will the authors be held liable for any damages arising from the use of this software"],
+    ),
 ]
+
+# Names that one-line notices give, written like the notices.
+NAMES = {
+    "gpl": ["gnu general public license", "gnu gpl", "under the gpl", "gplv2", "gplv3", "license identifier gpl"],
+    "lgpl": [
+        "gnu lesser general public license",
+        "gnu library general public license",
+        "gnu lgpl",
+        "under the lgpl",
+        "lgplv2",
+        "lgplv3",
+        "license identifier lgpl",
+    ],
+    "agpl": ["gnu affero general public license", "gnu agpl", "under the agpl", "agplv3", "license identifier agpl"],
+    "mit": ["license identifier mit"],
+    "apache-2": ["apache license 2 0", "apache 2 0 license", "license identifier apache 2 0"],
+    "bsd": ["bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "bsd style license"],
+    "isc": ["isc license", "license identifier isc"],
+    "mpl-2": ["mozilla public license 2 0", "mozilla public license version 2 0", "license identifier mpl 2 0"],
+    "epl": ["eclipse public license", "license identifier epl"],
+    "eupl": ["european union public licence", "license identifier eupl"],
+    "bsl-1": ["boost software license", "license identifier bsl 1 0"],
+    "zlib": ["zlib license", "license identifier zlib"],
+    "artistic": ["artistic license", "license identifier artistic"],
+    "unlicense": ["under the unlicense", "license identifier unlicense"],
+    "cc0": ["cc0", "creative commons zero"],
+    "cc-by": ["cc by 3 0", "cc by 2 0", "creative commons attribution 4 0", "creative commons attribution 3 0"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"],
+    "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"],
+    "cc-by-nc": ["creative commons attribution noncommercial", "creative commons attribution non commercial"],
+}
 RARE_WORDS = 5
 MIN_SCORE = 0.6
 
@@ -67,15 +115,35 @@ class Notice:
     phrases: list[list[str]]
 
 
-def index_notices(notices: list[tuple[str, str, list[str]]] = NOTICES) -> list[Notice]:
-    """Keep the words of each notice that occur in the fewest notices."""
+def _words(documents: DataFrame) -> Column:
+    return split_words(lower_ascii(documents["text"]), ASCII_NON_ALPHANUMERIC)
+
+
+def _array(words: Iterable[str]) -> Column:
+    return F.split(F.lit(" ".join(sorted(set(words)))), " ")
+
+
+def document_frequencies(documents: DataFrame, words: Iterable[str]) -> dict[str, int]:
+    """In how many documents each of ``words`` occurs; words in none are left out."""
+    held = documents.select(F.explode(F.array_intersect(_words(documents), _array(words))).alias("word"))
+    return {row["word"]: row["count"] for row in held.groupBy("word").count().collect()}
+
+
+def index_notices(documents: DataFrame, notices: list[tuple[str, str, list[str]]] = NOTICES) -> list[Notice]:
+    """Keep the words of each notice that occur in the fewest documents.
+
+    A word that no document holds is no help in finding a notice, and a notice
+    whose words are all of this kind is nowhere.
+    """
     split = [(label, text.split(), [p.split() for p in phrases]) for label, text, phrases in notices]
-    spread = Counter(word for _, words, _ in split for word in set(words))
+    spread = document_frequencies(documents, (word for _, words, _ in split for word in words))
+    most = max(spread.values(), default=0)
     index = []
     for label, words, phrases in split:
-        weight = {word: math.log(1 + len(split) / spread[word]) for word in words}
+        weight = {word: math.log(1 + most / spread[word]) for word in words if word in spread}
         rarest = sorted(weight, key=lambda word: (-weight[word], words.index(word)))[:RARE_WORDS]
-        index.append(Notice(label, {word: (words.index(word), weight[word]) for word in rarest}, phrases))
+        if rarest:
+            index.append(Notice(label, {word: (words.index(word), weight[word]) for word in rarest}, phrases))
     return index
 
 
@@ -83,14 +151,16 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
     """Add a struct column: ``n_words``, phrase ``places``, and labels with their score.
 
     ``places`` has start and label of every fixed phrase in order; ``noticed``
-    has label and score, up to 1, of every notice that the index finds.
+    has label and score, up to 1, of every notice that the index finds and of
+    every license that is there by name.
     """
-    notices = index_notices() if notices is None else notices
+    notices = index_notices(documents) if notices is None else notices
+    names = [(name.split(), label) for label, own in NAMES.items() for name in own]
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
     wanted = {word for notice in notices for word in notice.words}
-    anchors = {tuple(p): _anchor(p, wanted) for p in [p for p, _ in phrases] + [p for n in notices for p in n.phrases]}
+    anchors = {tuple(p): _anchor(p, wanted) for p in [p for p, _ in phrases + names] + [p for n in notices for p in n.phrases]}
     wanted |= {phrase[at] for phrase, at in anchors.items()}
-    known = F.array(*map(F.lit, sorted(wanted)))
+    known = _array(wanted)
 
     def scan(words: Column) -> Column:
         at = F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("at")))
@@ -108,15 +178,15 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
                 for phrase, label in phrases
             ]
         )
-        noticed = F.array(*[_noticed(words, hits, notice, anchors) for notice in notices])
+        noticed = F.array_compact(F.array(*[_noticed(words, hits, notice, anchors) for notice in notices]))
+        noticed = F.concat(noticed, _named(words, hits, names, anchors)) if notices else _named(words, hits, names, anchors)
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.array_sort(places).alias("places"),
-            F.when(F.size(hits) > 0, F.array_compact(noticed)).otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("noticed"),
+            F.when(F.size(hits) > 0, noticed).otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("noticed"),
         )
 
-    words = split_words(lower_ascii(F.col("text")), ASCII_NON_ALPHANUMERIC)
-    return documents.withColumn(into, let(words, scan))
+    return documents.withColumn(into, let(_words(documents), scan))
 
 
 def _anchor(phrase: list[str], wanted: set[str]) -> int:
@@ -135,6 +205,25 @@ def _places(words: Column, hits: Column, phrase: list[str], anchor: int) -> Colu
     return F.transform(F.filter(hits, stands), lambda hit: hit["at"] - anchor)
 
 
+def _named(words: Column, hits: Column, names: list[tuple[list[str], str]], anchors: dict[tuple[str, ...], int]) -> Column:
+    """Label and full score of every license whose name is there."""
+    listed = [
+        f"named_struct('label', '{label}', 'at', {anchors[tuple(name)]}, 'words', split('{' '.join(name)}', ' '))"
+        for name, label in names
+    ]
+
+    def there(name: Column) -> Column:
+        def stands(hit: Column) -> Column:
+            start = F.greatest(hit["at"] - name["at"], F.lit(0))
+            same = F.slice(words, start + 1, F.size(name["words"])) == name["words"]
+            return (hit["word"] == F.get(name["words"], name["at"])) & same
+
+        return F.exists(hits, stands)
+
+    found = F.filter(F.expr(f"array({', '.join(listed)})"), there)
+    return F.transform(found, lambda name: F.struct(name["label"].alias("label"), F.lit(1.0).alias("score")))
+
+
 def _noticed(words: Column, hits: Column, notice: Notice, anchors: dict[tuple[str, ...], int]) -> Column:
     """Label and score of a notice if it is there, else null."""
     total = sum(weight for _, weight in notice.words.values())
