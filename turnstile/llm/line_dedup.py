@@ -2,8 +2,8 @@
 
 Lines are compared in lower case with runs of blanks as one, by 128-bit digests
 that Spark groups over all documents. The first occurrence is the one in the
-document with the smallest id, and there the first line. Lines of fewer than
-``min_words`` words are common phrases rather than copied passages and stay.
+document with the smallest id, and there the first line. Lines of any length
+count, so copied verse, lists and code go as well; only blank lines always stay.
 
 Defined results for odd input: a null text stays null; rows equal in id and text
 count as one document; documents with a null id come first; an output column
@@ -25,25 +25,25 @@ from turnstile.sources.tables import read_table
 SPANS = "array<struct<start:int,end:int>>"
 
 
-def line_digests(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of every line that is long enough, its line feed included."""
+def line_digests(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of every line that is not blank, its line feed included."""
     start = 0
     for line in text.split("\n"):
         end = min(start + len(line) + 1, len(text))
         words = line.lower().split()
-        if len(words) >= min_words:
+        if words:
             yield start, end, xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
         start = end
 
 
-def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per ``row`` key, the ``removed`` lines as spans of characters."""
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 part = batch[begin : begin + 1000]
-                rows = [(i, r, *line) for i, r, t in part.itertuples(index=False) for line in line_digests(t, min_words)]
+                rows = [(i, r, *line) for i, r, t in part.itertuples(index=False) for line in line_digests(t)]
                 frame = pd.DataFrame(rows, columns=["doc_id", "row", "start", "end", "digest"])
                 yield frame.astype({"doc_id": batch["doc_id"].dtype})
 
@@ -60,7 +60,7 @@ def repeated_lines(documents: DataFrame, min_words: int) -> DataFrame:
     return again.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 8, into: str = "removed") -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, into: str = "removed") -> DataFrame:
     """The documents without repeated lines, and a column with the spans removed from each."""
 
     @F.pandas_udf("string")
@@ -77,7 +77,7 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 8, into: str =
         return pd.Series(kept, dtype=object)
 
     row = F.xxhash64("doc_id", "text").alias("row")
-    repeated = repeated_lines(documents.select("doc_id", "text", row), min_words)
+    repeated = repeated_lines(documents.select("doc_id", "text", row))
     # Packed, the documents' own columns can't clash with those of the join.
     packed = documents.select(F.struct(*documents.columns).alias("document"), row)
     columns = [
