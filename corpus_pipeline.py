@@ -23,10 +23,17 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    One without an id stays only if no other of its group has one. Different
+    texts may share an id, so documents are told apart by id and text.
+    """
+    row = F.xxhash64("doc_id", "text")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row.alias("row"))
+    groups = simhash.near_duplicate_groups(docs.select(place.alias("doc_id"), "text"), shingle_words=4, max_distance=4)
+    first = groups.where("doc_id <=> component_id").select("doc_id.row").distinct()
+    packed = docs.select(F.struct(*docs.columns).alias("document"), row.alias("row"))
+    return packed.join(first, "row").dropDuplicates(["row"]).select("document.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
