@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm import secret_tagger
@@ -108,32 +108,31 @@ def _examples(text: str, context: int = 20) -> Iterator[Example]:
 
 
 def train_tagger(documents: DataFrame, sample_documents: int = 4000, max_examples: int = 600) -> SecretTagger | None:
-    """Train on the pattern matches of a bounded sample of documents.
+    """Train on pattern matches from all documents and on a sample of the others.
 
-    The sample holds the ``sample_documents`` documents with the smallest hash
-    of their id, and at most ``max_examples`` examples from it, secrets first.
-    Null without a secret among them.
+    Up to half of the ``max_examples`` examples hold secrets, drawn from every
+    document with a match, so that rare secrets are learned too. The rest comes
+    from the ``sample_documents`` documents with the smallest hash of their id.
+    Null without a secret in any document.
     """
-    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
 
-    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [example for text in batch["text"] if text for example in _examples(text)]
-            yield pd.DataFrame(rows, columns=["tokens", "tags", "traits"])
-
-    rows = (
-        documents.select("doc_id", "text")
-        .join(ids.distinct(), "doc_id")
-        .select("text")
-        .mapInPandas(examples, "tokens array<string>, tags array<int>, traits string")
-        .distinct()
-        .orderBy(~F.array_contains("tags", BEGIN), F.xxhash64("tokens"), "tokens", "traits")
-        .limit(max_examples)
-        .collect()
-    )
-    found = [(list(row["tokens"]), list(row["tags"]), row["traits"]) for row in rows]
-    if not any(BEGIN in tags for _, tags, _ in found):
+    def examples(drawn: DataFrame, secret: bool, most: int) -> list[Row]:
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                texts = [t for t in batch["text"] if t and bool(pattern_spans(t, t.encode("latin-1", "replace"))) >= secret]
+                found = [example for text in texts for example in _examples(text) if (BEGIN in example[1]) == secret]
+                yield pd.DataFrame(found, columns=["tokens", "tags", "traits"])
+
+        found = drawn.select("text").mapInPandas(rows, "tokens array<string>, tags array<int>, traits string").distinct()
+        return found.orderBy(F.xxhash64("tokens"), "tokens", "traits").limit(most).collect()
+
+    rows = examples(documents, True, max_examples // 2)
+    if not rows:
         return None
+    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    others = documents.select("doc_id", "text").join(ids.distinct(), "doc_id")
+    rows += examples(others, False, max_examples - len(rows))
+    found = [(list(row["tokens"]), list(row["tags"]), row["traits"]) for row in rows]
     secrets = sum(BEGIN in tags for _, tags, _ in found)
     return secret_tagger.train(secret_tagger.vary(found, copies=max(1, max_examples // (2 * secrets))))
 
