@@ -8,8 +8,10 @@ so that its first word is encoded like any other. Decoding undoes all of it and
 gives back the exact text, markers that were part of the text included.
 
 Defined results for odd input: a null text stays null, as ids and as text; an
-empty text has the id of the leading marker alone; repeated rows are encoded
-alike; output column names that the documents already have are replaced.
+empty text has the id of the leading marker alone; texts of any length are encoded
+whole, word by word; of equally good piece sequences the one whose last differing
+piece starts first is taken; repeated rows are encoded alike; an empty table
+stays empty; output column names that the documents already have are replaced.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ from __future__ import annotations
 import math
 import os
 import re
-import uuid
 from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,11 @@ MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # A piece never goes on behind the end of a word or over a line feed.
 WORD = re.compile(r"\x20*[^\x20\n]+|\n|\x20+")
-MAX_CACHED_WORDS = 1_000_000
-# Ids of words by model; they outlive a task, as Python workers are reused.
-_WORDS: dict[str, dict[str, bytes]] = {}
+# Memory for encoded words in each Python worker, and what one costs besides its text and ids.
+CACHE_BYTES = 100_000_000
+WORD_OVERHEAD = 190
+# The model a Python worker used last. Workers outlive tasks, so it is read once, not for every task.
+_LOADED: dict[str, PieceModel] = {}
 
 
 @dataclass
@@ -99,7 +103,14 @@ class PieceModel:
         self.byte_ids = byte_ids
         self.byte_score = min(self.scores.values(), default=0.0) - 10.0
         self.texts = {i: piece for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        self.key = uuid.uuid4().hex
+        self.key = xxhash.xxh3_128_hexdigest(repr((sorted(pieces.items()), byte_ids)))
+        self.words: dict[str, bytes] = {}
+        self.room = CACHE_BYTES
+
+    def __reduce__(self):
+        """Send the model without its cached words; a worker that has it already keeps its own."""
+        arrays = [array("i", numbers).tobytes() for numbers in (self.trie.base, self.trie.check, self.trie.value)]
+        return _loaded, (self.key, arrays, self.scores, self.byte_ids, self.byte_score, self.texts)
 
     def encode_word(self, word: str) -> list[int]:
         """The best pieces of one word, by the Viterbi algorithm."""
@@ -133,13 +144,14 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text. Common words come from a bounded cache."""
-        parts, cache = [], _WORDS.setdefault(self.key, {})
+        parts, cache = [], self.words
         for word in WORD.findall(" " + text):
             ids = cache.get(word)
             if ids is None:
                 ids = array("i", self.encode_word(word)).tobytes()
-                if len(cache) < MAX_CACHED_WORDS and len(word) <= 64:
+                if self.room > 0 and len(word) <= 64:
                     cache[word] = ids
+                    self.room -= len(word) + len(ids) + WORD_OVERHEAD
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 
@@ -148,6 +160,18 @@ class PieceModel:
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "surrogatepass")
 
 
+def _loaded(key: str, arrays: list[bytes], *rest) -> PieceModel:
+    """The worker's own copy of a model; another one used before makes room for it."""
+    if key not in _LOADED:
+        _LOADED.clear()
+        model = PieceModel.__new__(PieceModel)
+        model.key, model.trie = key, DoubleArray(*[array("i", numbers).tolist() for numbers in arrays])
+        model.scores, model.byte_ids, model.byte_score, model.texts = rest
+        model.words, model.room = {}, CACHE_BYTES
+        _LOADED[key] = model
+    return _LOADED[key]
+
+
 def load_pieces(model_file: str | None = None) -> PieceModel:
     """Read the pieces of a SentencePiece model file.
 
