@@ -20,13 +20,16 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from turnstile.sources.tables import read_table
 
@@ -37,6 +40,8 @@ WORD = re.compile(r"\x20*[^\x20\n]+|\n|\x20+")
 # Memory for encoded words in each Python worker, and what one costs besides its text and ids.
 CACHE_BYTES = 100_000_000
 WORD_OVERHEAD = 190
+# Rows that are encoded or decoded at once.
+SLICE_ROWS = 250
 # The model a Python worker used last. Workers outlive tasks, so it is read once, not for every task.
 _LOADED: dict[str, PieceModel] = {}
 
@@ -194,31 +199,58 @@ def load_pieces(model_file: str | None = None) -> PieceModel:
     return PieceModel(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
 
-def encode_texts(documents: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
-    """Add an array column with the piece ids of every text."""
+def _add_columns(rows: DataFrame, fields: list[T.StructField], source: str, compute: Callable) -> DataFrame:
+    """Add columns that ``compute`` derives from the column ``source``, a few hundred rows at a time.
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if text is None else model.encode(text) for text in texts], dtype=object)
+    Memory is thus bounded by a slice of rows, not by a whole Arrow batch with all its results.
+    """
+    names = [field.name for field in fields]
+    packed = rows.select(F.struct(*[c for c in rows.columns if c not in names or c == source]).alias("row"))
+    schema = T.StructType([packed.schema["row"], *fields])
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE_ROWS):
+                row = batch.column("row").slice(begin, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([row, *compute(pc.struct_field(row, source))], ["row", *names])
+
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name not in names]
+    return packed.mapInArrow(added, schema).select(*kept, *names)
+
+
+def encode_texts(documents: DataFrame, model: PieceModel, ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add an array column with the piece ids of every text.
+
+    With ``decoded``, a column of that name gets the text that the ids give
+    back, which shows in one pass whether the encoding lost anything.
+    """
+    fields = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        fields.append(T.StructField(decoded, T.StringType()))
+
+    def encoded(texts: pa.Array) -> list[pa.Array]:
+        found = [None if text is None else model.encode(text) for text in texts.to_pylist()]
+        columns = [pa.array(found, pa.list_(pa.int32()))]
+        if decoded:
+            columns.append(pa.array([None if own is None else model.decode(own) for own in found], pa.string()))
+        return columns
 
-    return documents.withColumn(ids, encoded("text"))
+    return _add_columns(documents, fields, "text", encoded)
 
 
 def decode_texts(encoded: DataFrame, model: PieceModel, ids: str = "ids", text: str = "text") -> DataFrame:
     """Add the text that the piece ids stand for."""
 
-    @F.pandas_udf("string")
-    def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else model.decode(row) for row in rows], dtype=object)
+    def texts(rows: pa.Array) -> list[pa.Array]:
+        return [pa.array([None if row is None else model.decode(np.array(row, np.int32)) for row in rows.to_pylist()], pa.string())]
 
-    return encoded.withColumn(text, decoded(ids))
+    return _add_columns(encoded, [T.StructField(text, T.StringType())], ids, texts)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and tell whether the text came back."""
-    model = load_pieces()
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_texts(encoded, model, text="decoded").select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return encode_texts(documents, load_pieces(), decoded="decoded").select(
         "doc_id",
         "ids",
         F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
