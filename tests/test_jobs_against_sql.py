@@ -41,6 +41,9 @@ JOBS = {
     "trip_flows": (trips.trip_flows, trips.TRIP_FLOWS_SQL),
     "reconcile_outputs": (trips.reconcile_outputs, trips.RECONCILED_OUTPUTS_SQL),
     "visits_lost_at_midnight": (trips.visits_lost_at_midnight, trips.VISITS_LOST_AT_MIDNIGHT_SQL),
+    "peak_presence_by_place": (trips.peak_presence_by_place, trips.PEAK_PRESENCE_SQL),
+    "suggest_opening_hours": (trips.suggest_opening_hours, trips.SUGGESTED_HOURS_SQL),
+    "deduplicated_visit_stream": (streams.deduplicated_visit_stream, streams.DEDUPLICATED_VISITS_SQL),
     "write_routed": (messages.write_routed_messages, messages.WRITTEN_MESSAGES_SQL),
     "load_visit_files": (landing.load_visit_files, landing.LOADED_LINES_SQL),
     "file_line_counts": (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),
@@ -61,7 +64,7 @@ STRICT_JOBS = {
     "encode_visits", "status_corrections", "reject_rate_by_location", "routing_counts_by_hour",
     "reject_counts_by_device", "unknown_locations", "near_miss_locations",
     "strict_lenient_disagreements", "visit_status_batch", "visit_status_stream", "backfill_visit_window",
-    "visits_lost_at_midnight",
+    "visits_lost_at_midnight", "suggest_opening_hours", "deduplicated_visit_stream",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import visits as ops
 from turnstile.functions.messages import encode_visit
-from turnstile.plans.streams import run_visit_status_stream
-from turnstile.sources.outputs import read_routed
-from turnstile.sources.topics import RECORD_SCHEMA, read_topic_stream
-from turnstile.streaming.visit_stream import start_dead_letter_decoder, start_lenient_stream
+from turnstile.plans.streams import run_visit_status_stream, start_on_live_topics
+from turnstile.sources.outputs import read_routed, write_routed
+from turnstile.sources.topics import RECORD_SCHEMA, read_topic, read_topic_stream
+from turnstile.streaming.changing_hours import publish_hours, read_verdicts, start_changing_hours_stream
+from turnstile.streaming.visit_stream import read_offset_ranges, start_dead_letter_decoder, start_lenient_stream
 from visit_fixtures import SAMPLE_EVENTS, sample_index
 
 
@@ -185,3 +187,58 @@ def test_broker_records_map_to_the_record_schema(spark):
     rows = records.orderBy("offset").collect()
     assert (rows[0]["key"], rows[0]["value"]) == ("dev-1", "Opera,12:00,OK")
     assert (rows[1]["key"], rows[1]["value"]) == (None, None)
+
+
+def test_start_on_topics_in_use_keeps_what_they_hold(spark, index, tmp_path):
+    topic, outputs, work = (str(tmp_path / name) for name in ("topic", "outputs", "first-start"))
+    old, new = LINES[:6], LINES[6:11]
+    records(spark, old).coalesce(1).write.parquet(topic)
+    earlier = spark.createDataFrame([("trip-steps", "k", "kept as it is"), ("trip-dlq", None, None)], "topic string, key string, value string")
+    write_routed(earlier, f"{outputs}/batch=0")
+    lines = spark.createDataFrame([(line,) for line in new], "value string")
+    # The second call is a restart: it appends and emits nothing again.
+    for _ in range(2):
+        found = start_on_live_topics(spark, lines, topic, outputs, index, work)
+        messages = expected_messages(spark, index, old) + [
+            (t, None, v) for t, _, v in expected_messages(spark, index, new)
+        ]
+        assert rows_of(found) == _sorted(messages + [tuple(row) for row in earlier.collect()])
+    held = read_topic(spark, topic).collect()
+    assert len({(row["partition"], row["offset"]) for row in held}) == len(held) == 11
+    assert {row["partition"] for row in held if row["offset"] > 5} == {0, 1}
+
+
+def test_each_micro_batch_logs_its_offsets(spark, index, tmp_path):
+    source, work = str(tmp_path / "topic"), str(tmp_path / "job")
+    for start in (0, 10):
+        records(spark, LINES[start:start + 10], start).coalesce(1).write.mode("append").parquet(source)
+        run_visit_status_stream(spark, source, index, work)
+    found = read_offset_ranges(spark, f"{work}/ranges")
+    assert _sorted(found.collect()) == [(0, 0, 0, 8, 5), (0, 1, 1, 9, 5), (1, 0, 10, 18, 5), (1, 1, 11, 19, 5)]
+
+
+def test_new_hours_reach_a_running_stream(spark, tmp_path):
+    topic, hours, outputs = (str(tmp_path / name) for name in ("topic", "hours", "outputs"))
+    change = dt.datetime(2026, 6, 2)
+    times = lambda opens, closes: spark.createDataFrame([("Zoo", opens, closes)], "location string, opens string, closes string")
+
+    def arrive(*sent):
+        rows = [(None, "Zoo,10:00,x", "visit-events", 0, offset, at, 0) for offset, at in sent]
+        spark.createDataFrame(rows, RECORD_SCHEMA).write.mode("append").parquet(topic)
+
+    arrive((0, change - dt.timedelta(microseconds=1)))
+    publish_hours(times("09:00", "11:00"), hours)
+    records_of_topic = read_topic_stream(spark, topic)
+    query = start_changing_hours_stream(
+        records_of_topic, hours, outputs, str(tmp_path / "checkpoint"), trigger={"processingTime": "0 seconds"}
+    )
+    try:
+        query.processAllAvailable()
+        publish_hours(times("12:00", "14:00"), hours, change)
+        # One record is late: it was sent before the hours changed.
+        arrive((1, change), (2, change - dt.timedelta(days=1)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    found = {row["offset"]: (row["status"], row["topic"]) for row in read_verdicts(spark, outputs).collect()}
+    assert found == {0: ("OK", "trip-steps"), 1: ("NOK", "trip-dlq"), 2: ("OK", "trip-steps")}

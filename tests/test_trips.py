@@ -43,6 +43,13 @@ def test_a_message_without_a_time_stops_the_job(spark):
         trips.trip_flows(spark.createDataFrame(rows, MESSAGES)).collect()
 
 
+@pytest.mark.parametrize("value", ["1", "[]", "true", '{"a":"b"}'])
+def test_a_field_that_is_no_text_stops_the_job(spark, value):
+    rows = [("a", '{"location":%s,"time":"09:00","status":"OK"}' % value, DAY)]
+    with pytest.raises(Exception, match="no text"):
+        trips.trip_flows(spark.createDataFrame(rows, MESSAGES)).collect()
+
+
 def test_only_visits_with_different_counts_are_reported(spark):
     records = [("a", "Zoo,09:00,OK"), ("a", "Zoo,09:00,NOK"), (None, "Zoo,10:00,OK"), ("a", "Zoo,9:00,OK"), ("a", None)]
     messages = [("a", message("Zoo", "09:00")), (None, message("Zoo", "10:00")), (None, message("zoo", "10:00")), ("a", None)]

@@ -27,7 +27,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from turnstile.plans import landing, messages, streams, timetable, visits
+from turnstile.plans import landing, messages, streams, timetable, trips, visits
 from turnstile.session import build_session
 
 JOBS = {
@@ -50,7 +50,12 @@ JOBS = {
     **{name: getattr(timetable, name) for name in ("build_timetable", "timetable_anomalies")},
     **{name: getattr(streams, name) for name in (
         "visit_status_stream", "read_visit_stream", "decode_dead_letter_stream",
-        "lenient_import_stream",
+        "lenient_import_stream", "last_seen_places",
+        "deduplicated_visit_stream",
+    )},
+    **{name: getattr(trips, name) for name in (
+        "trip_flows", "reconcile_outputs", "visits_lost_at_midnight", "repair_misspelt_visits",
+        "peak_presence_by_place", "suggest_opening_hours",
     )},
 }
 

@@ -12,19 +12,26 @@ from turnstile.operators.messages import decode_visits, with_payload
 from turnstile.operators.visits import require_valid_time
 
 HOUR_NS = 3600 * 10**9
+# The type of a message whose three fields are all texts.
+TEXT_FIELDS = "OBJECT<location: STRING, status: STRING, time: STRING>"
 
 
 def decode_complete_visits(messages: DataFrame, tombstones: bool = False) -> DataFrame:
-    """Decoded messages; one that lacks a field stops the job.
+    """Decoded messages; one that lacks a field, or has one that is no text, stops the job.
 
     Messages without a payload are left out, or decoded to nulls with ``tombstones``.
     """
     decoded = decode_visits(messages if tombstones else with_payload(messages))
     complete = F.col("location").isNotNull() & F.col("time").isNotNull() & F.col("status").isNotNull()
-    if tombstones:
-        complete |= F.coalesce(F.col("value"), F.lit("")) == ""
-    missing = F.raise_error(F.concat(F.lit("message lacks a field: "), F.col("value")))
-    return decoded.where(F.when(complete, F.lit(True)).otherwise(missing))
+    texts = F.schema_of_variant(F.try_parse_json("value")) == TEXT_FIELDS
+    stop = lambda reason: F.raise_error(F.concat(F.lit(reason), F.col("value")))
+    empty = F.coalesce(F.col("value"), F.lit("")) == ""
+    return decoded.where(
+        F.when(empty & F.lit(tombstones), F.lit(True))
+        .when(~complete, stop("message lacks a field: "))
+        .when(texts, F.lit(True))
+        .otherwise(stop("message has a field that is no text: "))
+    )
 
 
 def trip_flows(accepted: DataFrame) -> DataFrame:

@@ -90,17 +90,20 @@ def require_valid_time(visits: DataFrame) -> DataFrame:
     return visits.where(valid_time_check("time"))
 
 
-def validate_visits(visits: DataFrame, index: DataFrame, **join_options) -> DataFrame:
+def validate_visits(
+    visits: DataFrame, index: DataFrame, place: Column | str = "location", **join_options
+) -> DataFrame:
     """Overwrite ``status`` with ``OK`` when the location is open at the time.
 
     ``index`` is the result of ``index_timetable``. Open means some range of
     exactly this location contains the time, bounds included, to the
     nanosecond; anything else, unknown locations included, is ``NOK``. The
     claimed status has no effect. A time that is not a valid time stops the
-    job. Overlapping or repeated ranges add no rows.
+    job. Overlapping or repeated ranges add no rows. ``place`` is what the index
+    is searched for, if it holds more than plain locations.
     """
     checked = require_valid_time(visits).withColumn("_time_ns", time_of_day_ns("time", validated=True))
-    looked_up = mark_open(checked, index, "location", "_time_ns", **join_options)
+    looked_up = mark_open(checked, index, place, "_time_ns", **join_options)
     status = F.when(F.col("_open"), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     columns = [c for c in visits.columns if c != "status"]
     return looked_up.select(*columns, status.alias("status"))

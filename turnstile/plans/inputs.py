@@ -28,18 +28,19 @@ def timetable_index(spark: SparkSession, folder: str) -> DataFrame:
     It is written to a work folder of its own, so a job or stream keeps the hours
     it began with, and a later job never meets the hours of an earlier one.
     """
-    return _snapshot(index_timetable(build_timetable(opening_hours(spark, folder))))
+    return snapshot(index_timetable(build_timetable(opening_hours(spark, folder))))
 
 
 def written_hours_index(spark: SparkSession, folder: str) -> DataFrame:
     """The same lookup with the hours as written, past midnight where they say so."""
-    return _snapshot(index_timetable(written_timetable(opening_hours(spark, folder))))
+    return snapshot(index_timetable(written_timetable(opening_hours(spark, folder))))
 
 
-def _snapshot(index: DataFrame) -> DataFrame:
-    snapshot = new_work_folder(index.sparkSession, "timetable")
-    index.write.parquet(snapshot)
-    return index.sparkSession.read.schema(index.schema).parquet(snapshot)
+def snapshot(table: DataFrame, name: str = "timetable") -> DataFrame:
+    """``table`` as it is now, written to a new work folder and read back."""
+    folder = new_work_folder(table.sparkSession, name)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def visit_records(spark: SparkSession, folder: str, topic: str | list[str] | None = None) -> DataFrame:

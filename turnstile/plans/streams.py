@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.plans.inputs import timetable_index
+from turnstile.plans.inputs import STRICT_VISITS_SQL, timetable_index
 from turnstile.plans.messages import DECODED_SQL
 from turnstile.plans.visits import ROUTED_MESSAGES_SQL, lenient_sql
-from turnstile.session import new_work_folder
+from turnstile.session import folder_exists, new_work_folder
 from turnstile.sources.outputs import read_routed
 from turnstile.sources.tables import ROUTED_MESSAGES, VISIT_RECORDS, stream_path
 from turnstile.sources.topics import (
@@ -21,6 +21,7 @@ from turnstile.sources.topics import (
     DEAD_LETTER_TOPIC,
     IMPORT_TOPIC,
     INPUT_TOPIC,
+    publish_events,
     read_topic_stream,
 )
 from turnstile.streaming.last_seen import read_last_seen, start_last_seen_stream
@@ -28,6 +29,7 @@ from turnstile.streaming.visit_stream import (
     DEAD_LETTER_SCHEMA,
     LENIENT_VERDICT_SCHEMA,
     start_dead_letter_decoder,
+    start_deduplicated_stream,
     start_lenient_stream,
     start_table_stream,
     start_visit_status_stream,
@@ -44,8 +46,8 @@ def run_visit_status_stream(
 ) -> DataFrame:
     """Run the validator stream over a topic folder until it has caught up.
 
-    Outputs go to ``<work>/outputs`` and audit lines to ``<work>/audit``,
-    with progress in ``<work>/checkpoint``: calling this again with the same
+    Outputs go to ``<work>/outputs``, audit lines to ``<work>/audit`` and the
+    offsets of each micro-batch to ``<work>/ranges``, with progress in ``<work>/checkpoint``: calling this again with the same
     ``work`` folder after more records arrive resumes where it stopped.
     Returns what the outputs hold.
     """
@@ -56,12 +58,35 @@ def run_visit_status_stream(
         f"{work}/outputs",
         f"{work}/checkpoint",
         audit_target=f"{work}/audit",
+        ranges_target=f"{work}/ranges",
         query_name=None,
     )
     query.awaitTermination()
     return read_routed(spark, f"{work}/outputs", missing_ok=True)
 
 
+def start_on_live_topics(
+    spark: SparkSession, lines: DataFrame, topic: str, outputs: str, index: DataFrame, work: str
+) -> DataFrame:
+    """Start the validator on a topic and outputs that are in use already.
+
+    ``lines`` are appended to the topic folder, and every record in it, old or
+    new, is validated into the outputs, beside the messages they hold. Progress is
+    kept in the ``work`` folder. Starting again with the same folder goes on where
+    the first start stopped and appends no line twice.
+    """
+    deployment = work.rstrip("/").rsplit("/", 1)[-1]
+    checkpoint = f"{work}/checkpoint"
+    # The stream starts only after all lines were appended, so its checkpoint proves that they were.
+    if not folder_exists(spark, checkpoint):
+        publish_events(lines, topic, load=deployment)
+    query = start_visit_status_stream(
+        read_topic_stream(spark, topic, INPUT_TOPIC), index, outputs, checkpoint, deployment=deployment, query_name=None
+    )
+    query.awaitTermination()
+    return read_routed(spark, outputs)
+
+
 def visit_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The validator service: input topic in, two gzip outputs and audit out."""
     work = new_work_folder(spark, "visit-status-stream")
@@ -106,8 +131,23 @@ def last_seen_places(spark: SparkSession, folder: str) -> DataFrame:
     return read_last_seen(spark, f"{work}/table")
 
 
+def deduplicated_visit_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The validator as a stream that lets a visit which a device sends again through only once."""
+    work = new_work_folder(spark, "deduplicated-visits")
+    records = read_topic_stream(spark, stream_path(spark, folder, VISIT_RECORDS), INPUT_TOPIC)
+    index = timetable_index(spark, folder)
+    start_deduplicated_stream(records, index, f"{work}/outputs", f"{work}/checkpoint").awaitTermination()
+    written = spark.read.schema("day date, key string, location string, time string, status string")
+    return written.parquet(f"{work}/outputs").select("day", "key", "location", "time", "status")
+
+
 # DuckDB SQL stating what each job above returns.
 
+DEDUPLICATED_VISITS_SQL = f"""WITH {STRICT_VISITS_SQL},
+visits AS (SELECT CAST(timestamp AS DATE) AS day, key, location, time, status FROM judged_visits)
+SELECT DISTINCT * FROM visits WHERE key IS NOT NULL
+UNION ALL SELECT * FROM visits WHERE key IS NULL"""
+
 LAST_SEEN_PLACES_SQL = f"""WITH {DECODED_SQL},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY key ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS place

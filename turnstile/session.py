@@ -69,3 +69,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/turnstile/{job}-{uuid.uuid4().hex}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder or file at ``path``, on any file system that Spark can reach."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context.hadoopConfiguration()).exists(place)

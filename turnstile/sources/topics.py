@@ -8,7 +8,7 @@ forms are supported with the same columns:
   Key and value bytes are read as UTF-8 text. This form needs the Spark Kafka
   connector on the cluster.
 * any file format (Parquet by default): ``location`` is a folder of record
-  files, optionally narrowed by a file-name glob. Topic and partition filters
+  files, those in folders below it included, optionally narrowed by a file-name glob. Topic and partition filters
   are pushed down to the scan.
 
 Reading a log as a stream uses a fixed schema, so nothing is inferred from the
@@ -114,6 +114,7 @@ def read_topic(
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", location)
         reader = reader.option(*_subscription(topic))
         return _from_kafka(reader.options(**opts).load())
+    opts.setdefault("recursiveFileLookup", "true")
     reader = spark.read.format(fmt).schema(RECORD_SCHEMA).options(**opts)
     if files:
         reader = reader.option("pathGlobFilter", files)
@@ -140,6 +141,7 @@ def read_topic_stream(
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
         reader = reader.option(*_subscription(topic))
         return _from_kafka(reader.options(**opts).load())
+    opts.setdefault("recursiveFileLookup", "true")
     reader = spark.readStream.format(fmt).schema(RECORD_SCHEMA).options(**opts)
     if files:
         reader = reader.option("pathGlobFilter", files)
@@ -164,15 +166,15 @@ def read_event_stream(
     return read_topic_stream(spark, location, INPUT_TOPIC, fmt=fmt, files=files, options=options)
 
 
-def _next_offset(spark: SparkSession, location: str, topic: str, fmt: str) -> int:
-    """One more than the largest offset of a topic folder; zero for a new one."""
+def _next_offsets(spark: SparkSession, location: str, topic: str, fmt: str) -> list[tuple[int, int]]:
+    """Every partition of a topic folder with one more than its largest offset; partition 0 for a new one."""
     try:
-        last = read_topic(spark, location, topic, fmt=fmt).agg(F.max("offset")).first()[0]
+        last = read_topic(spark, location, topic, fmt=fmt).groupBy("partition").agg(F.max("offset").alias("last")).collect()
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
-        last = None
-    return 0 if last is None else last + 1
+        last = []
+    return sorted((row["partition"], row["last"] + 1) for row in last) or [(0, 0)]
 
 
 def publish_events(
@@ -182,13 +184,16 @@ def publish_events(
     *,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    load: str | None = None,
 ) -> None:
     """Append event lines to a topic with null keys; returns once written.
 
     ``lines`` needs a ``value`` column. Lines are appended unchanged and in no
-    particular order. In a topic folder they get offsets behind all earlier ones,
-    unique but with gaps; one writer at a time may append. A failed write fails
-    the job rather than skipping lines.
+    particular order. In a topic folder they are dealt over the partitions that the
+    topic has, with offsets behind all earlier ones of their partition, unique but
+    with gaps; one writer at a time may append. A failed write fails the job rather
+    than skipping lines. A ``load`` with a name of its own can be repeated after a
+    failure: it replaces what its earlier attempt left in the topic folder.
     """
     records = lines.select(
         F.lit(None).cast("string").alias("key"),
@@ -206,13 +211,25 @@ def publish_events(
             .save()
         )
         return
-    stamped = records.select(
-        "key",
-        "value",
-        "topic",
-        F.lit(0).alias("partition"),
-        (F.monotonically_increasing_id() + _next_offset(lines.sparkSession, location, topic, fmt)).alias("offset"),
-        F.localtimestamp().alias("timestamp"),
-        F.lit(0).alias("timestamp_type"),
+    partitions = _next_offsets(lines.sparkSession, location, topic, fmt)
+    place = F.array(*[F.struct(F.lit(p).alias("partition"), F.lit(o).cast("long").alias("next")) for p, o in partitions])
+    # Each task deals its lines in turn and starts at another partition.
+    turn = F.pmod(F.col("_number") + F.spark_partition_id(), F.lit(len(partitions))).cast("int")
+    stamped = (
+        records.withColumn("_number", F.monotonically_increasing_id())
+        .withColumn("_place", F.get(place, turn))
+        .select(
+            "key",
+            "value",
+            "topic",
+            F.col("_place.partition").alias("partition"),
+            (F.col("_place.next") + F.col("_number")).alias("offset"),
+            F.localtimestamp().alias("timestamp"),
+            F.lit(0).alias("timestamp_type"),
+        )
     )
-    stamped.write.format(fmt).mode("append").options(**opts).save(location)
+    writer = stamped.write.format(fmt).options(**opts)
+    if load:
+        writer.mode("overwrite").save(f"{location}/load={load}")
+    else:
+        writer.mode("append").save(location)
