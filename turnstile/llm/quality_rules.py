@@ -8,7 +8,9 @@ there. The rows it covers are set aside before the next rule is learned. The
 list becomes one ordered ``when`` expression, so judging runs inside the JVM.
 
 Defined results for odd input: a null or empty text has no words and fails the
-fixed limits; repeated rows are judged alike, row by row; an output column name
+fixed limits; texts of any length are counted whole; repeated rows are judged alike,
+row by row; an empty table stays empty; of equally good conditions the first one in the
+order of features and thresholds is taken; an output column name
 that the documents already have is replaced; without labelled rows the list is
 empty and only the fixed limits reject.
 """
@@ -54,7 +56,7 @@ def text_statistics(text: Column) -> Column:
     ``n_repeat_words`` counts the words inside three-word windows found at
     least twice in the text, the first occurrence included. Window hashes are
     sorted together with their positions, in as few position bits as the text
-    needs, so equal windows become neighbours.
+    needs, so equal windows become neighbours, whose words are then compared.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -80,6 +82,7 @@ def text_statistics(text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     bits = F.length(F.bin(F.size(words)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
     keyed = let(
         bits,
         lambda b: F.transform(
@@ -88,14 +91,21 @@ def _repeated_words(words: Column) -> Column:
         ),
     )
 
-    def repeated_starts(keys: Column) -> Column:
-        def same(a: Column, b: Column) -> Column:
-            return F.coalesce(F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0, F.lit(False))
+    def window(key: Column) -> Column:
+        return F.slice(words, key.bitwiseAND(mask).cast("int") + 1, F.lit(REPEATED_WINDOW))
+
+    def same(a: Column, b: Column) -> Column:
+        return F.when(F.call_function("shiftright", a.bitwiseXOR(b), bits) == 0, window(a) == window(b)).otherwise(F.lit(False))
 
+    def repeated_starts(keys: Column) -> Column:
+        # The next but one counts too, should another window with the same short hash lie between equal ones.
         repeated = F.filter(
-            keys, lambda key, i: same(key, F.get(keys, i - 1)) | same(key, F.get(keys, i + 1))
+            keys,
+            lambda key, i: same(key, F.get(keys, i - 1))
+            | same(key, F.get(keys, i + 1))
+            | same(key, F.get(keys, i - 2))
+            | same(key, F.get(keys, i + 2)),
         )
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
         return F.sort_array(F.transform(repeated, lambda key: key.bitwiseAND(mask)))
 
     starts = let(F.sort_array(keyed), repeated_starts)

@@ -115,10 +115,10 @@ def audit_sources(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top_
     groups = materialize(groups, "term-groups")
 
     priced = cells.join(groups.drop("terms"), ["lang", "source"]).withColumn("p", _billionths("count", "total", "terms"))
-    ranked = _pairs(priced, groups).union(_terms(priced)).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
-    )
-    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    # Ranked apart from the pairs, so that each task drops the lower terms before they are shuffled.
+    terms = _terms(priced).withColumn("rank", rank).where(F.col("rank") <= top_terms)
+    return _pairs(priced, groups).withColumn("rank", rank).union(terms)
 
 
 def _terms(priced: DataFrame) -> DataFrame:
