@@ -44,6 +44,7 @@ JOBS = {
     "peak_presence_by_place": (trips.peak_presence_by_place, trips.PEAK_PRESENCE_SQL),
     "suggest_opening_hours": (trips.suggest_opening_hours, trips.SUGGESTED_HOURS_SQL),
     "deduplicated_visit_stream": (streams.deduplicated_visit_stream, streams.DEDUPLICATED_VISITS_SQL),
+    "device_stays_stream": (streams.device_stays_stream, streams.DEVICE_STAYS_SQL),
     "write_routed": (messages.write_routed_messages, messages.WRITTEN_MESSAGES_SQL),
     "load_visit_files": (landing.load_visit_files, landing.LOADED_LINES_SQL),
     "file_line_counts": (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),

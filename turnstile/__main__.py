@@ -51,7 +51,7 @@ JOBS = {
     **{name: getattr(streams, name) for name in (
         "visit_status_stream", "read_visit_stream", "decode_dead_letter_stream",
         "lenient_import_stream", "last_seen_places",
-        "deduplicated_visit_stream",
+        "deduplicated_visit_stream", "device_stays_stream",
     )},
     **{name: getattr(trips, name) for name in (
         "trip_flows", "reconcile_outputs", "visits_lost_at_midnight", "repair_misspelt_visits",

@@ -25,6 +25,7 @@ from turnstile.sources.topics import (
     read_topic_stream,
 )
 from turnstile.streaming.last_seen import read_last_seen, start_last_seen_stream
+from turnstile.streaming.stays import read_stays, start_stays_stream
 from turnstile.streaming.visit_stream import (
     DEAD_LETTER_SCHEMA,
     LENIENT_VERDICT_SCHEMA,
@@ -131,6 +132,14 @@ def last_seen_places(spark: SparkSession, folder: str) -> DataFrame:
     return read_last_seen(spark, f"{work}/table")
 
 
+def device_stays_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each device was, from when to when, by following the accepted visits as a stream."""
+    work = new_work_folder(spark, "device-stays")
+    accepted = read_topic_stream(spark, stream_path(spark, folder, ROUTED_MESSAGES), ACCEPTED_TOPIC)
+    start_stays_stream(accepted, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return read_stays(spark, f"{work}/table")
+
+
 def deduplicated_visit_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The validator as a stream that lets a visit which a device sends again through only once."""
     work = new_work_folder(spark, "deduplicated-visits")
@@ -156,6 +165,19 @@ ranked AS (
 SELECT key, location, time, timestamp AS seen FROM ranked
 WHERE place = 1 AND value IS NOT NULL AND value <> '' AND checked IS NOT NULL"""
 
+DEVICE_STAYS_SQL = f"""WITH {DECODED_SQL},
+steps AS (
+  SELECT *, CASE WHEN location = lag(location) OVER trip AND timestamp < lag(timestamp) OVER trip + INTERVAL 4 HOURS
+                 THEN 0 ELSE 1 END AS begins
+  FROM decoded WHERE topic = 'trip-steps' AND key IS NOT NULL AND value <> '' AND checked IS NOT NULL
+  WINDOW trip AS (PARTITION BY key ORDER BY timestamp, partition, "offset")
+),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY key ORDER BY timestamp, partition, "offset" ROWS UNBOUNDED PRECEDING) AS stay FROM steps
+)
+SELECT key, location, min(timestamp) AS first_seen, max(timestamp) AS last_seen, count(*) AS messages
+FROM numbered GROUP BY key, stay, location"""
+
 STREAMED_MESSAGES_SQL = ROUTED_MESSAGES_SQL
 
 CAPTURED_VISIT_EVENTS_SQL = """SELECT key, value, topic, partition, "offset", timestamp
