@@ -15,6 +15,11 @@ lines, trims the rest and appends them with null keys to the ``visit-events``
 topic at ``--topic`` (a folder of record files, or a broker list with
 ``--fmt kafka``).
 
+    python -m turnstile merge --target FOLDER
+
+``merge`` copies the many small files that the service left in its outputs into few
+large ones, while both the service and readers go on.
+
 ``serve`` runs the validator service: it follows the ``visit-events`` topic at
 ``--source`` (a folder of record files, or a broker list with ``--fmt kafka``),
 validates every record against the opening hours at ``--hours`` and routes it
@@ -76,6 +81,18 @@ def publish(argv: list[str]) -> int:
     return 0
 
 
+def merge(argv: list[str]) -> int:
+    """Merge the small files of the service's outputs."""
+    from turnstile.sources.merged_outputs import merge_outputs
+
+    parser = argparse.ArgumentParser(prog="python -m turnstile merge")
+    parser.add_argument("--target", required=True, help="outputs folder of the service")
+    parser.add_argument("--master", help="Spark master URL (default: from the environment)")
+    args = parser.parse_args(argv)
+    print(f"{merge_outputs(build_session(master=args.master), args.target)} batches merged")
+    return 0
+
+
 def serve(argv: list[str]) -> int:
     """Run the validator service until it is stopped (or once, with ``--once``)."""
     from turnstile.operators.timetable import build_timetable, index_timetable
@@ -106,12 +123,14 @@ def serve(argv: list[str]) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Run a job, ``publish`` or ``serve``; returns the exit status."""
+    """Run a job, ``publish``, ``merge`` or ``serve``; returns the exit status."""
     argv = sys.argv[1:] if argv is None else argv
     if argv[:1] == ["serve"]:
         return serve(argv[1:])
     if argv[:1] == ["publish"]:
         return publish(argv[1:])
+    if argv[:1] == ["merge"]:
+        return merge(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m turnstile", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder of Parquet tables")

@@ -76,3 +76,17 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc
     place = jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(context.hadoopConfiguration()).exists(place)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder, on any file system that Spark can reach."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return [found.getPath().getName() for found in place.getFileSystem(context.hadoopConfiguration()).listStatus(place)]
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """The size of all files in the given folders and those below them."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc
+    places = [jvm.org.apache.hadoop.fs.Path(path) for path in paths]
+    return sum(place.getFileSystem(context.hadoopConfiguration()).getContentSummary(place).getLength() for place in places)
