@@ -13,6 +13,7 @@ replaced; without any pattern match to learn from, only the patterns count.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm import secret_tagger
-from turnstile.llm.secret_tagger import BEGIN, MIN_LENGTH, OUTSIDE, Example, SecretTagger
+from turnstile.llm.secret_tagger import BEGIN, INSIDE, MIN_LENGTH, OUTSIDE, Example, SecretTagger
 from turnstile.sources.tables import read_table
 
 ASSIGNMENT = re.compile(
@@ -46,7 +47,7 @@ def _table(classes: dict[str, str]) -> bytes:
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 HEX_CLASS = _table({"h": "0123456789abcdef"})
-TOKEN_CLASS = _table({"a": LETTERS + LETTERS.upper() + "+/_-", "1": "0123456789"})
+TOKEN_CLASS = _table({"a": LETTERS + LETTERS.upper() + "0123456789+/_-"})
 
 
 def pattern_spans(text: str, flat: bytes) -> list[Span]:
@@ -62,18 +63,26 @@ def pattern_spans(text: str, flat: bytes) -> list[Span]:
     return found
 
 
-def _candidate_lines(text: str, flat: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end of the lines that hold a candidate of the tagger."""
+def _candidates(text: str, flat: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of the tokens with which a secret may begin."""
     classes = flat.translate(TOKEN_CLASS)
-    at = classes.find(b"1")
-    while at >= 0:
-        start, end = classes.rfind(b" ", 0, at) + 1, classes.find(b" ", at)
+    start = classes.find(b"a" * MIN_LENGTH)
+    while start >= 0:
+        end = classes.find(b" ", start)
         end = len(classes) if end < 0 else end
-        if end - start >= MIN_LENGTH and secret_tagger.is_candidate(text[start:end]):
+        if secret_tagger.is_candidate(text[start:end]):
+            yield start, end
+        start = classes.find(b"a" * MIN_LENGTH, end)
+
+
+def _candidate_lines(text: str, flat: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of the lines that hold a candidate of the tagger."""
+    line_end = -1
+    for start, end in _candidates(text, flat):
+        if start > line_end:
             line_end = text.find("\n", end)
-            end = len(text) if line_end < 0 else line_end
-            yield text.rfind("\n", 0, start) + 1, end
-        at = classes.find(b"1", end)
+            line_end = len(text) if line_end < 0 else line_end
+            yield text.rfind("\n", 0, start) + 1, line_end
 
 
 def secret_spans(text: str | None, tagger: SecretTagger | None) -> list[Span]:
@@ -92,19 +101,31 @@ def secret_spans(text: str | None, tagger: SecretTagger | None) -> list[Span]:
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _values(text: str, found: list[Span]) -> list[tuple[int, int]]:
+    """Start and end of the secret values in pattern matches, without the names they are assigned to."""
+    return [ASSIGNMENT.match(text, a, b).span(2) if kind == "assign" else (a, b) for kind, a, b in found]
+
+
 def _examples(text: str, context: int = 20) -> Iterator[Example]:
-    """Tagged tokens around each pattern match, or the beginning of a text without one."""
-    known = [span[1:] for span in pattern_spans(text, text.encode("latin-1", "replace"))]
+    """Tagged tokens around each secret value, or around each other candidate of a text without one."""
+    flat = text.encode("latin-1", "replace")
+    known = sorted(set(_values(text, pattern_spans(text, flat))))
     traits = secret_tagger.file_traits(text)
-    tokens = secret_tagger.tokens_of(text) if known else secret_tagger.tokens_of(text[:500])
-    tags = [
-        BEGIN if secret_tagger.is_candidate(token) and any(a <= start and end <= b for a, b in known) else OUTSIDE
-        for token, start, end in tokens
-    ]
-    for at in [i for i, tag in enumerate(tags) if tag == BEGIN] or [context]:
+    for start, end in known or _candidates(text, flat):
+        # Some hundred characters on each side hold the tokens that count.
+        before = max(0, start - 10 * context)
+        tokens = secret_tagger.tokens_of(text[before : end + 10 * context])
+        texts, tags = secret_tagger.spaced(tokens), []
+        # One value of each kind may reach in from before.
+        near = known[max(0, bisect_left(known, (before, 0)) - 3) : bisect_left(known, (end + 10 * context, 0))]
+        for token, (_, a, b) in zip(texts, tokens):
+            value = next((v for v in near if v[0] <= a + before and b + before <= v[1]), None)
+            goes_on = value and tags and tags[-1] != OUTSIDE and token[0] != " "
+            tags.append(INSIDE if goes_on else BEGIN if value and secret_tagger.is_candidate(token) else OUTSIDE)
+        at = next((i for i, (_, a, _) in enumerate(tokens) if a + before >= start), 0)
         part = slice(max(0, at - context), at + context)
-        if tokens[part]:
-            yield [token for token, _, _ in tokens[part]], tags[part], traits
+        if BEGIN in tags[part] or not known:
+            yield texts[part], tags[part], traits
 
 
 def train_tagger(documents: DataFrame, sample_documents: int = 4000, max_examples: int = 600) -> SecretTagger | None:
