@@ -1,20 +1,21 @@
 """License scans: find license notices in documents by their rarest words.
 
 Every notice is indexed by its highest-IDF words with their positions, by how
-many of the scanned documents hold each word. The scan looks these words up in a
-document and intersects the postings by relative position: words that agree on
-where the notice would start add up their weight. A notice counts if enough of
+many of the scanned documents hold each word. The scan looks a document's words up
+in this index and intersects the postings by relative position: words that agree on
+where a notice would start add up their weight. A notice counts if enough of
 its weight agrees and its key phrases stand in the document word for word.
-One-line notices word the sentence around the license's name freely, so the full
-name is enough. A few fixed phrases always count.
+A few fixed phrases always count.
 
 Defined results for odd input: a null or empty text has no words and no license;
-repeated rows are scanned alike; an output column name that the documents
-already have is replaced.
+a text of any length is scanned whole; repeated rows are scanned alike; an empty
+table gives an empty one; of words that are equally rare, those that come first in a
+notice are indexed; an output column name that the documents already have is replaced.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -40,7 +41,17 @@ NOTICES = [
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
         ["permission is hereby granted free of charge"],
     ),
+    (
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        ["this permission notice shall be included in all copies"],
+    ),
     ("apache-2", "licensed under the apache license version 2 0", ["apache license", "version 2"]),
+    (
+        "apache-2",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0",
+        ["except in compliance with the license", "apache org licenses license 2 0"],
+    ),
     ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
     ("cc-by", "licensed under cc by 4 0", ["cc by 4 0"]),
@@ -54,6 +65,11 @@ NOTICES = [
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
         ["redistribution and use in source and binary forms"],
     ),
+    (
+        "bsd",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+        ["may be used to endorse or promote products derived from this software without specific prior written permission"],
+    ),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", ["mozilla public license"]),
     (
         "isc",
@@ -72,8 +88,9 @@ NOTICES = [
     ),
 ]
 
-# Names that one-line notices give, written like the notices.
-NAMES = {
+# One-line notices word the sentence around the license's name freely. What they share
+# is the name, which is both the notice to index and its key phrase.
+ONE_LINE_NOTICES = {
     "gpl": ["gnu general public license", "gnu gpl", "under the gpl", "gplv2", "gplv3", "license identifier gpl"],
     "lgpl": [
         "gnu lesser general public license",
@@ -102,13 +119,16 @@ NAMES = {
     "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs"],
     "cc-by-nc": ["creative commons attribution noncommercial", "creative commons attribution non commercial"],
 }
+NOTICES += [(label, name, [name]) for label, names in ONE_LINE_NOTICES.items() for name in names]
+
+# A notice is indexed by the rarer half of its words, but by no more than this.
 RARE_WORDS = 5
 MIN_SCORE = 0.6
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A notice's rarest words: position and weight by word."""
+    """A notice's rarest words: position and share of the weight by word."""
 
     label: str
     words: dict[str, tuple[int, float]]
@@ -119,31 +139,30 @@ def _words(documents: DataFrame) -> Column:
     return split_words(lower_ascii(documents["text"]), ASCII_NON_ALPHANUMERIC)
 
 
-def _array(words: Iterable[str]) -> Column:
-    return F.split(F.lit(" ".join(sorted(set(words)))), " ")
-
-
 def document_frequencies(documents: DataFrame, words: Iterable[str]) -> dict[str, int]:
     """In how many documents each of ``words`` occurs; words in none are left out."""
-    held = documents.select(F.explode(F.array_intersect(_words(documents), _array(words))).alias("word"))
+    wanted = F.split(F.lit(" ".join(sorted(set(words)))), " ")
+    held = documents.select(F.explode(F.array_intersect(_words(documents), wanted)).alias("word"))
     return {row["word"]: row["count"] for row in held.groupBy("word").count().collect()}
 
 
 def index_notices(documents: DataFrame, notices: list[tuple[str, str, list[str]]] = NOTICES) -> list[Notice]:
     """Keep the words of each notice that occur in the fewest documents.
 
-    A word that no document holds is no help in finding a notice, and a notice
-    whose words are all of this kind is nowhere.
+    A notice is left out if its key phrases have a word that no document holds.
     """
     split = [(label, text.split(), [p.split() for p in phrases]) for label, text, phrases in notices]
     spread = document_frequencies(documents, (word for _, words, _ in split for word in words))
     most = max(spread.values(), default=0)
     index = []
     for label, words, phrases in split:
+        if not all(word in spread for phrase in phrases for word in phrase):
+            continue
         weight = {word: math.log(1 + most / spread[word]) for word in words if word in spread}
-        rarest = sorted(weight, key=lambda word: (-weight[word], words.index(word)))[:RARE_WORDS]
-        if rarest:
-            index.append(Notice(label, {word: (words.index(word), weight[word]) for word in rarest}, phrases))
+        rarest = sorted(weight, key=lambda word: (-weight[word], words.index(word)))
+        rarest = rarest[: min(RARE_WORDS, (len(rarest) + 1) // 2)]
+        total = sum(weight[word] for word in rarest)
+        index.append(Notice(label, {word: (words.index(word), weight[word] / total) for word in rarest}, phrases))
     return index
 
 
@@ -151,22 +170,17 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
     """Add a struct column: ``n_words``, phrase ``places``, and labels with their score.
 
     ``places`` has start and label of every fixed phrase in order; ``noticed``
-    has label and score, up to 1, of every notice that the index finds and of
-    every license that is there by name.
+    has label and score, up to 1, of every license that a notice in the index gives.
     """
     notices = index_notices(documents) if notices is None else notices
-    names = [(name.split(), label) for label, own in NAMES.items() for name in own]
-    phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
+    fixed = [(phrase.split(), label) for phrase, label in PHRASES.items()]
     wanted = {word for notice in notices for word in notice.words}
-    anchors = {tuple(p): _anchor(p, wanted) for p in [p for p, _ in phrases + names] + [p for n in notices for p in n.phrases]}
+    anchors = {tuple(p): _anchor(p, wanted) for p in [p for p, _ in fixed] + [p for n in notices for p in n.phrases]}
     wanted |= {phrase[at] for phrase, at in anchors.items()}
-    known = _array(wanted)
 
     def scan(words: Column) -> Column:
-        at = F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("at")))
-        hits = F.filter(at, lambda hit: F.array_contains(known, hit["word"]))
-        none = F.array().cast("array<struct<word:string,at:int>>")
-        return let(F.when(F.arrays_overlap(words, known), hits).otherwise(none), lambda found: judge(words, found))
+        at = F.transform(words, lambda word, i: F.when(word.isin(sorted(wanted)), F.struct(word.alias("word"), i.alias("at"))))
+        return let(F.array_compact(at), lambda hits: judge(words, hits))
 
     def judge(words: Column, hits: Column) -> Column:
         places = F.concat(
@@ -175,15 +189,15 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
                     _places(words, hits, phrase, anchors[tuple(phrase)]),
                     lambda start: F.struct(start.alias("start"), F.lit(label).alias("label")),
                 )
-                for phrase, label in phrases
+                for phrase, label in fixed
             ]
         )
-        noticed = F.array_compact(F.array(*[_noticed(words, hits, notice, anchors) for notice in notices]))
-        noticed = F.concat(noticed, _named(words, hits, names, anchors)) if notices else _named(words, hits, names, anchors)
+        none = F.array().cast("array<struct<label:string,score:double>>")
+        noticed = F.when(F.size(hits) > 0, _noticed(words, hits, notices, anchors)).otherwise(none) if notices else none
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.array_sort(places).alias("places"),
-            F.when(F.size(hits) > 0, noticed).otherwise(F.array().cast("array<struct<label:string,score:double>>")).alias("noticed"),
+            noticed.alias("noticed"),
         )
 
     return documents.withColumn(into, let(_words(documents), scan))
@@ -194,68 +208,76 @@ def _anchor(phrase: list[str], wanted: set[str]) -> int:
     return max(range(len(phrase)), key=lambda i: (phrase[i] in wanted, len(phrase[i]), -i))
 
 
+def _stands(words: Column, hit: Column, phrase: Column, anchor: Column) -> Column:
+    """Whether ``phrase`` stands in ``words`` with its word number ``anchor`` at ``hit``."""
+    start = F.greatest(hit["at"] - anchor, F.lit(0))
+    return (hit["word"] == F.get(phrase, anchor)) & (F.slice(words, start + 1, F.size(phrase)) == phrase)
+
+
 def _places(words: Column, hits: Column, phrase: list[str], anchor: int) -> Column:
     """Where the words of ``phrase`` stand one after the other."""
     expected = F.array(*map(F.lit, phrase))
+    found = F.filter(hits, lambda hit: _stands(words, hit, expected, F.lit(anchor)))
+    return F.transform(found, lambda hit: hit["at"] - anchor)
 
-    def stands(hit: Column) -> Column:
-        start = F.greatest(hit["at"] - anchor, F.lit(0))
-        return (hit["word"] == phrase[anchor]) & (F.slice(words, start + 1, len(phrase)) == expected)
-
-    return F.transform(F.filter(hits, stands), lambda hit: hit["at"] - anchor)
 
-
-def _named(words: Column, hits: Column, names: list[tuple[list[str], str]], anchors: dict[tuple[str, ...], int]) -> Column:
-    """Label and full score of every license whose name is there."""
-    listed = [
-        f"named_struct('label', '{label}', 'at', {anchors[tuple(name)]}, 'words', split('{' '.join(name)}', ' '))"
-        for name, label in names
-    ]
-
-    def there(name: Column) -> Column:
-        def stands(hit: Column) -> Column:
-            start = F.greatest(hit["at"] - name["at"], F.lit(0))
-            same = F.slice(words, start + 1, F.size(name["words"])) == name["words"]
-            return (hit["word"] == F.get(name["words"], name["at"])) & same
-
-        return F.exists(hits, stands)
-
-    found = F.filter(F.expr(f"array({', '.join(listed)})"), there)
-    return F.transform(found, lambda name: F.struct(name["label"].alias("label"), F.lit(1.0).alias("score")))
-
-
-def _noticed(words: Column, hits: Column, notice: Notice, anchors: dict[tuple[str, ...], int]) -> Column:
-    """Label and score of a notice if it is there, else null."""
-    total = sum(weight for _, weight in notice.words.values())
-
-    def posting(hit: Column) -> Column:
-        """Where the notice would start by this word, and the word's weight."""
-        entry = F.when(F.lit(False), F.struct(F.lit(0).alias("start"), F.lit(0.0).alias("weight")))
+def _noticed(words: Column, hits: Column, notices: list[Notice], anchors: dict[tuple[str, ...], int]) -> Column:
+    """Label and best score of every license with a notice that is there."""
+    postings: dict[str, list[dict]] = {}
+    for number, notice in enumerate(notices):
         for word, (position, weight) in notice.words.items():
-            entry = entry.when(
-                hit["word"] == word, F.struct((hit["at"] - position).alias("start"), F.lit(weight / total).alias("weight"))
-            )
-        return entry
+            postings.setdefault(word, []).append({"notice": number, "position": position, "weight": weight})
+    index = _constant(postings, "map<string,array<struct<notice:int,position:int,weight:double>>>")
+    checks = _constant(
+        [
+            {"label": n.label, "phrases": [{"words": p, "anchor": anchors[tuple(p)]} for p in n.phrases]}
+            for n in notices
+        ],
+        "array<struct<label:string,phrases:array<struct<words:array<string>,anchor:int>>>>",
+    )
+
+    def starts(hit: Column) -> Column:
+        """Where each notice with this word would start, and the word's weight in it."""
+        return F.transform(
+            F.coalesce(index[hit["word"]], F.array()),
+            lambda p: F.struct(p["notice"].alias("notice"), (hit["at"] - p["position"]).alias("start"), p["weight"].alias("weight")),
+        )
 
     def add(state: Column, entry: Column) -> Column:
-        same = state["start"] == entry["start"]
+        same = (state["notice"] == entry["notice"]) & (state["start"] == entry["start"])
         agreed = entry["weight"] + F.when(same, state["sum"]).otherwise(0.0)
-        return F.struct(
-            entry["start"].alias("start"), agreed.alias("sum"), F.greatest(state["best"], agreed).alias("best")
+        return let(agreed, lambda total: F.struct(
+            entry["notice"].alias("notice"),
+            entry["start"].alias("start"),
+            total.alias("sum"),
+            F.when(total < MIN_SCORE, state["found"])
+            .when(F.exists(state["found"], lambda f: (f["notice"] == entry["notice"]) & (f["score"] >= total)), state["found"])
+            .otherwise(F.concat(state["found"], F.array(F.struct(entry["notice"].alias("notice"), total.alias("score")))))
+            .alias("found"),
+        ))
+
+    def complete(found: Column) -> Column:
+        """Whether every key phrase of the notice is there."""
+        return F.forall(
+            F.get(checks, found["notice"])["phrases"],
+            lambda phrase: F.exists(hits, lambda hit: _stands(words, hit, phrase["words"], phrase["anchor"])),
         )
 
-    postings = F.array_sort(F.array_compact(F.transform(hits, posting)))
-    nothing = F.struct(F.lit(-1_000_000_000).alias("start"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    score = F.aggregate(postings, nothing, add, lambda state: F.least(state["best"], F.lit(1.0)))
-    complete = F.lit(True)
-    for phrase in notice.phrases:
-        complete &= F.size(_places(words, hits, phrase, anchors[tuple(phrase)])) > 0
-    return let(
-        score,
-        lambda s: F.when(
-            F.when(s >= MIN_SCORE, complete).otherwise(False), F.struct(F.lit(notice.label).alias("label"), s.alias("score"))
-        ),
+    state = F.expr("named_struct('notice', -1, 'start', 0, 'sum', 0D, 'found', cast(array() as array<struct<notice:int,score:double>>))")
+    agreeing = F.aggregate(F.array_sort(F.flatten(F.transform(hits, starts))), state, add, lambda end: end["found"])
+    labelled = F.transform(
+        F.filter(agreeing, complete),
+        lambda f: F.struct(F.get(checks, f["notice"])["label"].alias("label"), F.round(f["score"], 9).alias("score")),
     )
+    return let(labelled, lambda all_found: F.filter(
+        F.array_distinct(all_found),
+        lambda one: ~F.exists(all_found, lambda other: (other["label"] == one["label"]) & (other["score"] > one["score"])),
+    ))
+
+
+def _constant(value: object, schema: str) -> Column:
+    """A nested value as a column that is the same in every row."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
