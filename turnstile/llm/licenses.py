@@ -121,7 +121,6 @@ ONE_LINE_NOTICES = {
 }
 NOTICES += [(label, name, [name]) for label, names in ONE_LINE_NOTICES.items() for name in names]
 
-# A notice is indexed by the rarer half of its words, but by no more than this.
 RARE_WORDS = 5
 MIN_SCORE = 0.6
 
@@ -159,8 +158,7 @@ def index_notices(documents: DataFrame, notices: list[tuple[str, str, list[str]]
         if not all(word in spread for phrase in phrases for word in phrase):
             continue
         weight = {word: math.log(1 + most / spread[word]) for word in words if word in spread}
-        rarest = sorted(weight, key=lambda word: (-weight[word], words.index(word)))
-        rarest = rarest[: min(RARE_WORDS, (len(rarest) + 1) // 2)]
+        rarest = sorted(weight, key=lambda word: (-weight[word], words.index(word)))[:RARE_WORDS]
         total = sum(weight[word] for word in rarest)
         index.append(Notice(label, {word: (words.index(word), weight[word] / total) for word in rarest}, phrases))
     return index
@@ -177,10 +175,14 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
     wanted = {word for notice in notices for word in notice.words}
     anchors = {tuple(p): _anchor(p, wanted) for p in [p for p, _ in fixed] + [p for n in notices for p in n.phrases]}
     wanted |= {phrase[at] for phrase, at in anchors.items()}
+    needed = {word for notice in notices for word in _needed(notice)}
+    needed |= {phrase[anchors[tuple(phrase)]] for phrase, _ in fixed}
 
     def scan(words: Column) -> Column:
         at = F.transform(words, lambda word, i: F.when(word.isin(sorted(wanted)), F.struct(word.alias("word"), i.alias("at"))))
-        return let(F.array_compact(at), lambda hits: judge(words, hits))
+        none = F.array().cast("array<struct<word:string,at:int>>")
+        hits = F.when(F.exists(words, lambda word: word.isin(sorted(needed))), F.array_compact(at)).otherwise(none)
+        return let(hits, lambda found: judge(words, found))
 
     def judge(words: Column, hits: Column) -> Column:
         places = F.concat(
@@ -203,6 +205,17 @@ def find_licenses(documents: DataFrame, notices: list[Notice] | None = None, int
     return documents.withColumn(into, let(_words(documents), scan))
 
 
+def _needed(notice: Notice) -> list[str]:
+    """Rarest words of which a document must hold one, as the others weigh too little."""
+    needed, left = [], 1.0
+    for word, (_, weight) in notice.words.items():
+        if left < MIN_SCORE:
+            break
+        needed.append(word)
+        left -= weight
+    return needed
+
+
 def _anchor(phrase: list[str], wanted: set[str]) -> int:
     """The position of a word to look a phrase up by: an indexed one, else the longest."""
     return max(range(len(phrase)), key=lambda i: (phrase[i] in wanted, len(phrase[i]), -i))
