@@ -65,17 +65,22 @@ def trip_flows(accepted: DataFrame) -> DataFrame:
     )
 
 
+def well_formed_visits(records: DataFrame) -> DataFrame:
+    """``key, location, time, timestamp`` of the records that the strict validator can judge."""
+    fields = split_fields("value")
+    well_formed = F.col("value").isNotNull() & (F.size(fields) >= 3) & is_valid_time(field(fields, 2))
+    return records.where(well_formed).select(
+        "key", field(fields, 1).alias("location"), field(fields, 2).alias("time"), "timestamp"
+    )
+
+
 def reconcile_outputs(records: DataFrame, messages: DataFrame) -> DataFrame:
     """Visits whose input ``records`` and output ``messages`` differ in number.
 
     A visit is a distinct key, location and time, as text. Malformed records
     never give a message and are left out, and so are tombstones.
     """
-    fields = split_fields("value")
-    well_formed = F.col("value").isNotNull() & (F.size(fields) >= 3) & is_valid_time(field(fields, 2))
-    received = records.where(well_formed).select(
-        "key", field(fields, 1).alias("location"), field(fields, 2).alias("time"), F.lit(1).alias("in"), F.lit(0).alias("out")
-    )
+    received = well_formed_visits(records).select("key", "location", "time", F.lit(1).alias("in"), F.lit(0).alias("out"))
     sent = decode_complete_visits(messages).select("key", "location", "time", F.lit(0).alias("in"), F.lit(1).alias("out"))
     counts = received.union(sent).groupBy("key", "location", "time").agg(
         F.sum("in").alias("records"), F.sum("out").alias("messages")
