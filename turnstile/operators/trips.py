@@ -66,12 +66,10 @@ def trip_flows(accepted: DataFrame) -> DataFrame:
 
 
 def well_formed_visits(records: DataFrame) -> DataFrame:
-    """``key, location, time, timestamp`` of the records that the strict validator can judge."""
+    """The records that the strict validator can judge, with ``location`` and ``time``."""
     fields = split_fields("value")
     well_formed = F.col("value").isNotNull() & (F.size(fields) >= 3) & is_valid_time(field(fields, 2))
-    return records.where(well_formed).select(
-        "key", field(fields, 1).alias("location"), field(fields, 2).alias("time"), "timestamp"
-    )
+    return records.where(well_formed).withColumns({"location": field(fields, 1), "time": field(fields, 2)})
 
 
 def reconcile_outputs(records: DataFrame, messages: DataFrame) -> DataFrame:
