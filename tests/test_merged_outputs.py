@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
@@ -62,3 +66,35 @@ def test_readers_find_every_message_once_before_during_and_after(spark, tmp_path
 def test_the_newest_batch_of_each_stream_is_left_out():
     names = {"batch=9", "batch=10", "batch=a-7-0", "batch=a-7-1", "batch=b-3"}
     assert finished_batches(names) == {"batch=9", "batch=a-7-0"}
+
+
+def test_a_merge_holds_no_rows_in_memory(spark, tmp_path):
+    """Merged files may be far larger than a task's memory, so their rows must only pass through."""
+    target, logs, conf = tmp_path / "outputs", tmp_path / "logs", tmp_path / "conf"
+    written = write_batches(spark, str(target), ["0", "1", "2"])
+    logs.mkdir()
+    conf.mkdir()
+    settings = {"enabled": "true", "dir": logs.as_uri(), "compress": "false", "rolling.enabled": "false"}
+    (conf / "spark-defaults.conf").write_text("".join(f"spark.eventLog.{name} {value}\n" for name, value in settings.items()))
+    root = str(Path(__file__).parent.parent)
+    env = dict(os.environ, SPARK_CONF_DIR=str(conf), PYTHONPATH=root + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    command = [sys.executable, "-m", "turnstile", "merge", "--target", str(target), "--master", "local[2]"]
+    done = subprocess.run(command, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0 and "2 batches merged" in done.stdout, done.stderr[-2000:]
+    assert held(read_outputs(spark, str(target))) == sorted(written, key=str)
+
+    events = [json.loads(line) for log in logs.iterdir() if not log.name.endswith(".crc") for line in log.open()]
+    tasks = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) >= 6
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
+
+
+def test_batches_without_messages_are_merged_too(spark, tmp_path):
+    target = str(tmp_path / "outputs")
+    for name in range(3):
+        write_routed(spark.createDataFrame([], "topic string, key string, value string"), f"{target}/batch={name}")
+    assert merge_outputs(spark, target) == 2
+    assert held(read_outputs(spark, target)) == []
+    written = write_batches(spark, target, ["3", "4", "5"])
+    assert merge_outputs(spark, target) == 3
+    assert held(read_outputs(spark, target)) == sorted(written, key=str)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from collections import defaultdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,16 @@ def _batches(spark: SparkSession, target: str) -> set[str]:
     return {name for name in folder_names(spark, target) if name.startswith("batch=")}
 
 
+def _output_folders(spark: SparkSession, target: str, batches: set[str]) -> dict[str, list[str]]:
+    """The folders that these batches wrote for each output, by their common name ``topic=<t>``."""
+    outputs = defaultdict(list)
+    for batch in sorted(batches):
+        for name in folder_names(spark, f"{target}/{batch}"):
+            if name.startswith("topic="):
+                outputs[name].append(f"{target}/{batch}/{name}")
+    return outputs
+
+
 def _read(spark: SparkSession, base: str, folders: list[str], schema: T.StructType) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
@@ -63,14 +74,24 @@ def merge_outputs(spark: SparkSession, target: str, schema: T.StructType = ROUTE
 
     ``schema`` has the columns of the messages, ``topic`` among them. Files get about
     ``file_bytes`` each. Streams may go on writing, but only one merge may run at a time.
+
+    Each output is copied by itself. One write for all would sort the rows of every file
+    by topic first, and so hold them in memory.
     """
     new = finished_batches(_batches(spark, target)) - set(_merges(spark, target))
     if len(new) < 2:
         return 0
     run = f"run={uuid.uuid4().hex}"
-    files = math.ceil(stored_bytes(spark, [f"{target}/{name}" for name in new]) / file_bytes)
-    merged = _read(spark, target, list(new), schema).coalesce(max(files, 1)).write.partitionBy("topic").option("compression", "gzip")
-    merged.parquet(f"{target}/_merged/{run}")
+    merged = f"{target}/_merged/{run}"
+    outputs = _output_folders(spark, target, new)
+    stored = T.StructType([field for field in schema if field.name != "topic"])
+    for name, folders in outputs.items():
+        files = math.ceil(stored_bytes(spark, folders) / file_bytes)
+        messages = spark.read.schema(stored).parquet(*folders).coalesce(max(files, 1))
+        messages.write.option("compression", "gzip").parquet(f"{merged}/{name}")
+    if not outputs:
+        # Batches without messages: readers still look for the folder.
+        spark.createDataFrame([], schema).write.partitionBy("topic").parquet(merged)
     named = spark.createDataFrame([(run, name) for name in sorted(new)], MERGES)
     named.coalesce(1).write.mode("append").parquet(f"{target}/_merges")
     return len(new)
