@@ -161,10 +161,11 @@ def learn_rules(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labelled)
     )
+    # Never more than max_labelled ids and labels, so they go to the documents and no text is shuffled.
     # Written out before the limits apply, else Spark would filter every document ahead of the join.
     counted = materialize(
         documents.select("doc_id", "text")
-        .join(labelled, "doc_id")
+        .join(F.broadcast(labelled), "doc_id")
         .select("doc_id", "quality", text_statistics(F.col("text")).alias("counts")),
         "quality-rules",
     )
