@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.operators import reports
+from turnstile.operators import presence, reports
 from turnstile.operators import visits as ops
 from turnstile.sources.topics import RECORD_SCHEMA
 from visit_fixtures import SAMPLE_EVENTS, sample_index
@@ -61,6 +61,14 @@ def test_reports_aggregate_before_the_shuffle(spark, topic):
     assert plan.index("partial_count") > plan.index("Exchange hashpartitioning")
 
 
+def test_suggested_hours_read_the_records_once(spark, topic):
+    plan = physical(presence.suggest_opening_hours(topic))
+    assert plan.count("FileScan parquet") == 1
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    # Times, then their blocks; for each running value the blocks by place and back; the results by place.
+    assert len(shuffles) == 8
+
+
 def test_spread_grows_few_split_inputs_within_a_bound(spark):
     from turnstile.sources.topics import MAX_SPREAD_FACTOR, spread
 

Suggested hours: keep the claims dealt by block between running values

Symptom: suggest_opening_hours read the visit records twice and shuffled the same claims again for each running value.
Evidence: over 0.05 GB (2.4 million records) it read 4.8 million rows and wrote 428 MB of shuffle; each running value dealt all rows anew, and uneven null filters kept Spark from reusing a shuffle.
Fix: add the block of the day once, before the running values, so that the second one moves one row per block; carry no count that follows from the others, so that both share one shuffle; join the block values by hash, which keeps the rows in order.
Effect: at 1 GB of input CPU 490 -> 400 s, shuffle 2.58 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 210 -> 168 MB; at 6 GB of input CPU 1941 -> 1398 s, shuffle 11.76 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.00 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 344 -> 218 MB; with hot keys, at 1 GB of input CPU 583 -> 380 s, shuffle 2.58 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 210 -> 168 MB.

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from turnstile.functions.text import field, split_fields
 from turnstile.functions.times import time_of_day_ns
-from turnstile.operators.running import BLOCK_NS, add_running, add_running_sum
+from turnstile.operators.running import add_running, add_running_sum, in_blocks
 from turnstile.operators.trips import decode_complete_visits
 from turnstile.operators.visits import ACCEPTED, REJECTED, require_valid_time, strict_record_check
 
@@ -25,7 +25,7 @@ def peak_presence(accepted: DataFrame) -> DataFrame:
     ).distinct()
     # The next later time of a trip: in the same block of the day, or the first of the next block that has any.
     trip = ["day", "key"]
-    times = steps.select(*trip, "at").distinct().withColumn("block", F.floor(F.col("at") / BLOCK_NS))
+    times = in_blocks(steps.select(*trip, "at").distinct(), "at")
     firsts = times.groupBy(*trip, "block").agg(F.min("at").alias("first"))
     firsts = firsts.select(*trip, "block", F.lead("first").over(Window.partitionBy(*trip).orderBy("block")).alias("later"))
     follows = F.lead("at").over(Window.partitionBy(*trip, "block").orderBy("at"))
@@ -34,7 +34,7 @@ def peak_presence(accepted: DataFrame) -> DataFrame:
     arrivals = stays.select("day", "location", "at", F.lit(1).alias("change"))
     departures = stays.where("until is not null").select("day", "location", F.col("until").alias("at"), F.lit(-1).alias("change"))
     changes = arrivals.union(departures).groupBy("day", "location", "at").agg(F.sum("change").alias("change"))
-    present = add_running_sum(changes, ["day", "location"], "at", "change", "present")
+    present = add_running_sum(in_blocks(changes, "at"), ["day", "location"], "at", "change", "present")
     busiest = present.groupBy("day", "location").agg(F.max(F.struct("present", -F.col("at"))).alias("busiest"))
     return busiest.select("day", "location", F.col("busiest.present").alias("peak"), (-F.col("busiest.col2")).alias("peak_ns"))
 
@@ -53,17 +53,19 @@ def suggest_opening_hours(records: DataFrame) -> DataFrame:
         time_of_day_ns(field(fields, 2), validated=True).alias("at"),
         field(fields, 3).alias("claim"),
     )
+    opened, closed = (F.count_if(F.col("claim") == claim) for claim in (ACCEPTED, REJECTED))
     times = claims.where(F.col("claim").isin(ACCEPTED, REJECTED)).groupBy("location", "at").agg(
-        F.count_if(F.col("claim") == ACCEPTED).alias("open"), F.count_if(F.col("claim") == REJECTED).alias("closed")
+        opened.alias("open"), (opened - closed).alias("gain")
     )
     # A range gains its open claims and loses its closed ones: the rise of a running sum between both ends.
-    summed = add_running_sum(times.withColumn("gain", F.col("open") - F.col("closed")), ["location"], "at", "gain", "sum")
+    summed = add_running_sum(in_blocks(times, "at"), ["location"], "at", "gain", "sum")
     start = F.when(F.col("open") > 0, F.struct((F.col("sum") - F.col("gain")).alias("before"), F.col("at").alias("start_ns")))
     starts = add_running(summed.withColumn("start", start), ["location"], "at", "start", "lowest", F.min, F.least)
     rise = F.col("sum") - F.col("lowest.before")
     ranges = F.when(F.col("open") > 0, F.struct(-rise, F.col("lowest.start_ns").alias("start_ns"), F.col("at").alias("end_ns"), rise.alias("rise")))
+    closed = F.sum(F.col("open") - F.col("gain"))
     best = starts.groupBy("location").agg(
-        F.min(ranges).alias("best"), F.sum("closed").alias("closed"), F.sum(F.col("open") + F.col("closed")).alias("claims")
+        F.min(ranges).alias("best"), closed.alias("closed"), (F.sum("open") + closed).alias("claims")
     )
     return best.where("best is not null").select(
         "location", "best.start_ns", "best.end_ns", (F.col("closed") + F.col("best.rise")).alias("agreeing"), "claims"
